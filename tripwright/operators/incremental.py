@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.config import EMPTY_MARK
-from tripwright.sources.tables import PARTITION_COLUMN, append_partitioned, overwrite_partitions
+from tripwright.sources.tables import PARTITION_COLUMN, append_partitioned, ensure_checkpoint_dir, overwrite_partitions
 
 
 def anti_join_new_rows(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,6 +69,25 @@ def merge_rows(target: DataFrame, batch: DataFrame, key: str, when_matched: str
     return target.unionByName(batch.join(target.select(key), on=key, how="left_anti"))
 
 
+def batch_profile(batch: DataFrame, key: str, partition_column: str = PARTITION_COLUMN) -> list[str]:
+    """Validate a merge batch and return its partitions, in one aggregate job.
+
+    Fails when a key is null or repeated: the exact distinct count of keys must equal the row count.
+    """
+    row = batch.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.col(key)).alias("keys"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
+        F.collect_set(F.col(partition_column)).alias("parts"),
+    ).first()
+    if row["null_keys"] or row["keys"] != row["rows"]:
+        raise ValueError(
+            f"merge batch has null or repeated {key}: {row['rows']} rows, {row['keys']} distinct keys, "
+            f"{row['null_keys']} null keys"
+        )
+    return sorted(row["parts"])
+
+
 def merge_into_table(
     target: DataFrame,
     batch: DataFrame,
@@ -80,24 +99,26 @@ def merge_into_table(
 ) -> list[str]:
     """Merge ``batch`` into the partitioned table at ``path``; returns the months written.
 
-    The batch must have unique, non-null keys. Under ``ignore`` only new keys are appended; under
-    ``update`` the touched months are rebuilt from stored rows minus matched keys plus the batch,
-    and written with dynamic partition overwrite.
+    The batch is materialised once with ``checkpoint()`` (validation, the month list and the
+    write then read it, not its lineage). It must have unique, non-null keys. Under ``ignore``
+    only new keys are appended; under ``update`` the touched months are rebuilt from stored rows
+    minus matched keys plus the batch, and written with dynamic partition overwrite.
     """
-    assert_unique_keys(batch, key)
-    batch = batch.select(*target.columns)
-    if not target_exists:
-        append_partitioned(batch, path, partition_column)
-        return touched_partitions(batch, partition_column)
-    months = touched_partitions(batch, partition_column)
+    if when_matched not in ("update", "ignore"):
+        raise ValueError(f"when_matched must be 'update' or 'ignore', not {when_matched!r}")
+    ensure_checkpoint_dir(batch.sparkSession)
+    frozen = batch.select(*target.columns).checkpoint(eager=True)
+    months = batch_profile(frozen, key, partition_column)
     if not months:
         return []
+    if not target_exists:
+        append_partitioned(frozen, path, partition_column)
+        return months
     scope = target.where(F.col(partition_column).isin(months))
     if when_matched == "ignore":
-        new_rows = batch.join(scope.select(key), on=key, how="left_anti")
-        append_partitioned(new_rows, path, partition_column)
+        append_partitioned(frozen.join(scope.select(key), on=key, how="left_anti"), path, partition_column)
     else:
-        overwrite_partitions(merge_rows(scope, batch, key, "update"), path, partition_column)
+        overwrite_partitions(merge_rows(scope, frozen, key, "update"), path, partition_column)
     return months
 
 

@@ -104,10 +104,19 @@ def load_deliveries_in_order(
     ``after_each(delivered_at)`` runs after every append, e.g. the incremental builds.
     Returns the delivery times processed.
     """
-    times = delivery_times(landed)
+    plan = (
+        landed.select("delivered_at", file_month(F.col("source_file")).alias("month"))
+        .distinct()
+        .orderBy("delivered_at", "month")
+        .collect()
+    )
+    months_of: dict = {}
+    for r in plan:
+        months_of.setdefault(r["delivered_at"], []).append(r["month"])
+    times = list(months_of)
     for t in times:
         batch = landed.where(F.col("delivered_at") == F.lit(t))
-        months = sorted(r[0] for r in batch.select(F.substring("source_file", 1, 7)).distinct().collect())
+        months = months_of[t]
         rows = landed_rows(batch, months[0], months[-1])
         append_new_positions(spark, rows, bronze_path, months)
         if after_each is not None:

@@ -217,6 +217,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.calendar_start, self.calendar_end = calendar_start, calendar_end
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -242,7 +243,13 @@ class WarehouseStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        return table_exists(self.spark, self.path(name))
+        """Whether the table was written: known for tables this store wrote, else looked up."""
+        if name in self._written:
+            return True
+        found = table_exists(self.spark, self.path(name))
+        if found:
+            self._written.add(name)
+        return found
 
     # ---- Bronze -------------------------------------------------------------------------------
     def load_bronze(self, trip_files: DataFrame, start: str = DEFAULT_START_MONTH, end: str = DEFAULT_END_MONTH) -> DataFrame:
@@ -305,39 +312,50 @@ class WarehouseStore:
         _replace_partitioned(fact, self.path("gold/fact_trips"))
 
     # ---- incremental builds -------------------------------------------------------------------
+    def _incremental(self, name: str, target: DataFrame, upstream: DataFrame, derive, key: str, when_matched: str):
+        """Shared incremental step: read the target's mark, take upstream rows loaded at or after
+        it (all rows on a first run), derive the batch and merge it by ``key``."""
+        exists = self.exists(name)
+        batch = incremental_filter(upstream, mark_value(target)) if exists else upstream
+        months = merge_into_table(
+            target, derive(batch), self.path(name), key, when_matched, target_exists=exists
+        )
+        if months:
+            self._written.add(name)
+        return months
+
     def incremental_silver(self) -> list[str]:
         """Merge valid Bronze rows loaded at or after Silver's mark; stored trips are kept."""
-        target = self.silver_trips()
-        exists = self.exists("silver/trips")
-        batch = self.bronze()
-        if exists:
-            batch = incremental_filter(batch, mark_value(target))
-        rows = silver.silver_trips(staged_trips(batch))
-        return merge_into_table(
-            target, silver.day_clustered(rows), self.path("silver/trips"), "trip_id", "ignore", target_exists=exists
+        return self._incremental(
+            "silver/trips",
+            self.silver_trips(),
+            self.bronze(),
+            lambda b: silver.day_clustered(silver.silver_trips(staged_trips(b))),
+            "trip_id",
+            "ignore",
         )
 
     def incremental_rejected(self) -> list[str]:
-        target = self.rejected_trips()
-        exists = self.exists("silver/rejected")
-        batch = self.bronze()
-        if exists:
-            batch = incremental_filter(batch, mark_value(target))
-        rows = silver.rejected_trips(staged_trips(batch))
-        return merge_into_table(
-            target, silver.audit_clustered(rows), self.path("silver/rejected"), "source_record_id", "update",
-            target_exists=exists,
+        """Merge invalid Bronze rows loaded at or after the mark, overwriting matched positions."""
+        return self._incremental(
+            "silver/rejected",
+            self.rejected_trips(),
+            self.bronze(),
+            lambda b: silver.audit_clustered(silver.rejected_trips(staged_trips(b))),
+            "source_record_id",
+            "update",
         )
 
     def incremental_fact(self) -> list[str]:
-        target = self.fact_trips()
-        exists = self.exists("gold/fact_trips")
-        batch = self.silver_trips()
-        if exists:
-            batch = incremental_filter(batch, mark_value(target))
-        rows = gold.fact_trips(batch, self.codes())
-        return merge_into_table(
-            target, silver.day_clustered(rows), self.path("gold/fact_trips"), "trip_id", "update", target_exists=exists
+        """Merge fact rows of Silver trips loaded at or after the fact's mark, overwriting matches."""
+        codes = self.codes()
+        return self._incremental(
+            "gold/fact_trips",
+            self.fact_trips(),
+            self.silver_trips(),
+            lambda b: silver.day_clustered(gold.fact_trips(b, codes)),
+            "trip_id",
+            "update",
         )
 
     # ---- tests --------------------------------------------------------------------------------
