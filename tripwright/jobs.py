@@ -392,7 +392,7 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", spl
     """Merge the trips loaded from ``split_at`` on into the Silver table built from earlier loads."""
     from tripwright.operators.dedup import keep_first
     from tripwright.operators.incremental import merge_into_table
-    from tripwright.plans.silver import FIRST_LOAD_ORDER, day_clustered
+    from tripwright.plans.silver import day_clustered, first_load_order
 
     store = _built_store(spark, tables_dir, "upsert")
     split = F.lit(split_at).cast("timestamp_ntz")
@@ -400,7 +400,7 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", spl
     target_rows = silver.silver_trips(staged_rows.where(F.col("loaded_at") < split))
     target_rows.write.mode("overwrite").partitionBy("source_month").parquet(store.path("silver/trips"))
     batch = keep_first(
-        staged_rows.where((F.col("loaded_at") >= split) & F.col("dq_issue").isNull()), ["trip_id"], FIRST_LOAD_ORDER
+        staged_rows.where((F.col("loaded_at") >= split) & F.col("dq_issue").isNull()), ["trip_id"], first_load_order()
     ).select(*STAGED_COLUMNS)
     merge_into_table(store.silver_trips(), day_clustered(batch), store.path("silver/trips"), "trip_id", mode)
     return store.silver_trips()

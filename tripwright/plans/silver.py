@@ -16,7 +16,9 @@ from tripwright.operators.dedup import keep_first
 from tripwright.sources.landing import csv_fields, current_zone_lines
 from tripwright.sources.tables import clustered
 
-FIRST_LOAD_ORDER = [F.col("loaded_at").asc(), F.col("source_file").asc(), F.col("file_row_number").asc()]
+def first_load_order() -> list[F.Column]:
+    """Silver keeps the first load of a trip: smallest load time, then file, then row number."""
+    return [F.col("loaded_at").asc(), F.col("source_file").asc(), F.col("file_row_number").asc()]
 
 
 def valid_rows(staged: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def invalid_rows(staged: DataFrame) -> DataFrame:
 
 def silver_trips(staged: DataFrame) -> DataFrame:
     """Valid rows, one per ``trip_id``, keeping the first load."""
-    return keep_first(valid_rows(staged), ["trip_id"], FIRST_LOAD_ORDER).select(*STAGED_COLUMNS)
+    return keep_first(valid_rows(staged), ["trip_id"], first_load_order()).select(*STAGED_COLUMNS)
 
 
 def rejected_trips(staged: DataFrame) -> DataFrame:
@@ -96,18 +98,15 @@ def normalized_zones(bronze_zone_rows: DataFrame) -> DataFrame:
     )
 
 
-ZONE_KEEP_ORDER = [
-    F.col("loaded_at").desc(),
-    F.col("borough").asc(),
-    F.col("zone_name").asc(),
-    F.col("service_zone").asc(),
-]
+def zone_keep_order() -> list[F.Column]:
+    """The most recent load first; ties broken by the normalised labels, ascending."""
+    return [F.col("loaded_at").desc(), F.col("borough").asc(), F.col("zone_name").asc(), F.col("service_zone").asc()]
 
 
 def silver_zones(bronze_zone_rows: DataFrame) -> DataFrame:
     """One clean row per numeric zone id; rows whose id does not parse are dropped."""
     zones = normalized_zones(bronze_zone_rows).where(F.col("location_id").isNotNull())
-    return keep_first(zones, ["location_id"], ZONE_KEEP_ORDER).select(
+    return keep_first(zones, ["location_id"], zone_keep_order()).select(
         "location_id", "borough", "zone_name", "service_zone", "source_file", "loaded_at"
     )
 
@@ -120,7 +119,7 @@ def zone_lookup_quality(bronze_zone_rows: DataFrame) -> DataFrame:
         for i in range(3)
     )
     kept = keep_first(
-        zones.where(F.col("location_id").isNotNull()), ["location_id"], ZONE_KEEP_ORDER + [F.col("line_number").asc()]
+        zones.where(F.col("location_id").isNotNull()), ["location_id"], zone_keep_order() + [F.col("line_number").asc()]
     ).select(F.col("line_number").alias("__kept_line"))
     return (
         zones.join(kept, F.col("line_number") == F.col("__kept_line"), "left")
