@@ -25,6 +25,11 @@ def _sql_files() -> dict[str, str]:
     return {f.name[:-4]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
 
 
+def oracle_layers() -> str:
+    """The shared DuckDB common table expressions (Bronze to the fact)."""
+    return _sql_files()["layers"]
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to a complete DuckDB statement."""
     files = _sql_files()
