@@ -22,8 +22,10 @@ from tripwright.sources.landing import file_month, read_table, scan_month_range
 from tripwright.sources.tables import new_workspace
 
 
-def _warehouse(spark: SparkSession, tables_dir: str) -> TripWarehouse:
-    return TripWarehouse.from_tables(spark, tables_dir)
+def _warehouse(spark: SparkSession, tables_dir: str, materialize: bool = False) -> TripWarehouse:
+    """Lazy layers over the landed tables. Jobs that read staging from several branches ask for it
+    to be materialised once (a checkpoint) instead of being recomputed per branch."""
+    return TripWarehouse.from_tables(spark, tables_dir, materialize=materialize)
 
 
 def _store(spark: SparkSession, name: str) -> WarehouseStore:
@@ -163,12 +165,12 @@ def late_arriving_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = _warehouse(spark, tables_dir)
+    w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.duplicate_trip_report(w.staged, w.silver)
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = _warehouse(spark, tables_dir)
+    w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.rejection_summary(w.rejected, w.bronze)
 
 
@@ -268,15 +270,15 @@ def star_join_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return not_null_failures(_built(_warehouse(spark, tables_dir)))
+    return not_null_failures(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duplicate_key_values(_built(_warehouse(spark, tables_dir)))
+    return duplicate_key_values(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def check_fact_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_orphans(_built(_warehouse(spark, tables_dir)))
+    return fact_orphans(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def check_rejection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,21 +286,21 @@ def check_rejection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return test_suite(_built(_warehouse(spark, tables_dir)))
+    return test_suite(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def row_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = _warehouse(spark, tables_dir)
+    w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.row_conservation_check(w.bronze, w.staged, w.silver, w.rejected, w.fact)
 
 
 def load_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = _warehouse(spark, tables_dir)
+    w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.load_watermarks({"silver_trips": w.silver, "rejected_trips": w.rejected, "fact_trips": w.fact})
 
 
 def unknown_code_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = _warehouse(spark, tables_dir)
+    w = _warehouse(spark, tables_dir, materialize=True)
     return reports.unknown_code_members(w.fact, w.silver)
 
 

@@ -1,8 +1,8 @@
 """Staging: type, standardise, identify and label every Bronze trip row.
 
-The raw record is parsed once into a ``VARIANT``; each field is read by a literal, case-sensitive
-path, as text, so a JSON null and an absent key behave the same. All of it is one projection over
-Bronze: no shuffle, no Python, and codegen end to end.
+The raw record is parsed once, by one JSON pass into a struct of the keys staging reads; each
+value is read as its JSON text (timestamps keep their JSON type), so a JSON null and an absent key
+behave the same. All of it is one projection over Bronze: no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -39,32 +39,57 @@ from tripwright.functions.parsing import (
 )
 
 LINEAGE = ["source_month", "source_file", "file_row_number", "loaded_at"]
-_V = "__v"
+_RAW = "__raw"
 
+# Every raw key the staging reads, in source spelling. Timestamps are kept as VARIANT so their
+# JSON type (number or text) stays known; everything else is read as its JSON text.
+_TEXT_KEYS = [k for k, _, _ in NUMERIC_FIELDS if k != "airport_fee"] + AIRPORT_FEE_KEYS + [STORE_FLAG_KEY]
+_VARIANT_KEYS = [PICKUP_KEY, DROPOFF_KEY]
 
-def _json_path(key: str) -> str:
-    return f"$['{key}']"
 
+def _safe(key: str) -> str:
+    """Field name inside the parsed struct; keys differing only by case get distinct names."""
+    return "k_" + "".join(f"_{c.lower()}" if c.isupper() else c for c in key)
 
-def field_text(v: Column, key: str) -> Column:
+
+def _struct_ddl(names: list[str], variant_names: set[str]) -> str:
+    return "struct<" + ",".join(f"`{n}`:{'variant' if n in variant_names else 'string'}" for n in names) + ">"
+
+
+def parse_raw_record(raw_record: Column) -> Column:
+    """The raw record parsed once: a struct of the keys staging reads.
+
+    Matching of keys is exact (case-sensitive). A key that is absent or holds JSON null gives a
+    null text; timestamps keep their JSON type as a VARIANT. Fields are then renamed by position
+    so that spellings differing only by case stay separate columns.
+    """
+    keys = _TEXT_KEYS + _VARIANT_KEYS
+    parsed = F.from_json(raw_record, _struct_ddl(keys, set(_VARIANT_KEYS)))
+    return parsed.cast(_struct_ddl([_safe(k) for k in keys], {_safe(k) for k in _VARIANT_KEYS}))
+
+
+def with_raw_fields(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn(_RAW, parse_raw_record(F.col("raw_record")))
+
+
+def field_text(raw: Column, key: str) -> Column:
     """A top-level value as text; null when the key is absent or holds JSON null."""
-    return F.try_variant_get(v, _json_path(key), "string")
+    value = raw.getField(_safe(key))
+    if key in _VARIANT_KEYS:
+        return F.try_variant_get(value, "$", "string")
+    return value
 
 
-def field_type(v: Column, key: str) -> Column:
-    """Variant type name of a top-level value (``BIGINT``, ``STRING``, ``VOID`` ...); null if absent."""
-    return F.schema_of_variant(F.try_variant_get(v, _json_path(key), "variant"))
+def field_type(raw: Column, key: str) -> Column:
+    """JSON type name of a timestamp value (``BIGINT``, ``STRING``, ``VOID`` ...); null if absent."""
+    return F.schema_of_variant(raw.getField(_safe(key)))
 
 
-def raw_text(v: Column, key: str) -> Column:
+def raw_text(raw: Column, key: str) -> Column:
     """Raw text of a numeric field; the airport fee takes the capitalised spelling first."""
     if key == "airport_fee":
-        return F.coalesce(*[field_text(v, k) for k in AIRPORT_FEE_KEYS])
-    return field_text(v, key)
-
-
-def with_variant(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn(_V, F.try_parse_json(F.col("raw_record")))
+        return F.coalesce(*[field_text(raw, k) for k in AIRPORT_FEE_KEYS])
+    return field_text(raw, key)
 
 
 def typed_columns(v: Column) -> dict[str, Column]:
@@ -125,15 +150,15 @@ TYPED_OUTPUT = [
 
 def typed_fields(bronze: DataFrame) -> DataFrame:
     """Typed non-time fields of each Bronze row, keyed by position."""
-    df = with_variant(bronze)
-    cols = typed_columns(F.col(_V))
+    df = with_raw_fields(bronze)
+    cols = typed_columns(F.col(_RAW))
     return fence(df.select(*[cols[c].alias(c) for c in TYPED_OUTPUT], "source_file", "file_row_number"))
 
 
 def parsed_timestamps(bronze: DataFrame) -> DataFrame:
     """Pickup, dropoff and duration in minutes of each Bronze row, keyed by position."""
-    df = with_variant(bronze)
-    cols = timestamp_micros_columns(F.col(_V))
+    df = with_raw_fields(bronze)
+    cols = timestamp_micros_columns(F.col(_RAW))
     micros = df.select("source_file", "file_row_number", *[e.alias(n) for n, e in cols.items()])
     return fence(_with_timestamps(micros)).select(
         "pickup_datetime", "dropoff_datetime", "trip_duration_minutes", "source_file", "file_row_number"
@@ -180,11 +205,11 @@ def quality_label() -> Column:
 def staged_trips(bronze: DataFrame) -> DataFrame:
     """The 29-column staged view of every Bronze row; the raw payload is dropped.
 
-    The payload is parsed once; typing, identities and the label are one projection, fenced so
-    that downstream filters on the label do not re-evaluate it.
+    The payload is parsed once into a struct; typing, identities and the label are one
+    projection, fenced so that downstream filters on the label do not re-evaluate it.
     """
-    df = with_variant(bronze)
-    v = F.col(_V)
+    df = with_raw_fields(bronze)
+    v = F.col(_RAW)
     cols = {**typed_columns(v), **timestamp_micros_columns(v)}
     typed = _with_timestamps(df.select(*LINEAGE, *[e.alias(n) for n, e in cols.items()]))
     labelled = typed.select(

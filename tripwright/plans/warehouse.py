@@ -68,9 +68,11 @@ class TripWarehouse:
         end_month: str = DEFAULT_END_MONTH,
         calendar_start: str = DEFAULT_CALENDAR_START,
         calendar_end: str = DEFAULT_CALENDAR_END,
+        materialize: bool = False,
     ):
         self.spark = spark
         self.inputs = inputs
+        self.materialize = materialize
         self.start_month, self.end_month = start_month, end_month
         self.calendar_start, self.calendar_end = calendar_start, calendar_end
 
@@ -84,7 +86,12 @@ class TripWarehouse:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return staged_trips(self.bronze)
+        """Staged rows; with ``materialize`` they are checkpointed once for their many consumers."""
+        staged = staged_trips(self.bronze)
+        if self.materialize:
+            ensure_checkpoint_dir(self.spark)
+            staged = staged.checkpoint(eager=True)
+        return staged
 
     @cached_property
     def silver(self) -> DataFrame:
