@@ -75,7 +75,8 @@ MAD_SCALE = 1.4826
 def trip_anomalies(fact: DataFrame, zones: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score every trip against its route's normal fare per mile, speed and fare per minute.
 
-    A route is the pair of pickup and dropoff boroughs at a pickup hour band. For each metric the
+    A route is the pair of pickup and dropoff boroughs at a pickup hour band. Metrics are taken on
+    a log scale (ratios are right-skewed; a free trip has no fare metric). For each metric the
     group's approximate median and median absolute deviation give a robust z-score; the trip's
     score is the largest of its three, and trips above ``threshold`` are flagged with the metric
     that stood out.
@@ -89,9 +90,9 @@ def trip_anomalies(fact: DataFrame, zones: DataFrame, threshold: float = ANOMALY
         F.coalesce("pickup_borough", F.lit("?")).alias("pickup_borough"),
         F.coalesce("dropoff_borough", F.lit("?")).alias("dropoff_borough"),
         (F.hour("pickup_datetime") / 6).cast("int").alias("hour_band"),
-        (F.col("fare_amount").cast("double") / miles).alias("fare_per_mile"),
-        (miles / hours).alias("speed_mph"),
-        (F.col("fare_amount").cast("double") / (hours * 60)).alias("fare_per_minute"),
+        F.log(F.col("fare_amount").cast("double") / miles).alias("fare_per_mile"),
+        F.log(miles / hours).alias("speed_mph"),
+        F.log(F.col("fare_amount").cast("double") / (hours * 60)).alias("fare_per_minute"),
     )
     group = ["pickup_borough", "dropoff_borough", "hour_band"]
     metrics = ["fare_per_mile", "speed_mph", "fare_per_minute"]
@@ -109,7 +110,7 @@ def trip_anomalies(fact: DataFrame, zones: DataFrame, threshold: float = ANOMALY
         for m in metrics
     ]
     scored = scored.select("*", *zs)
-    score = F.greatest(*[F.col(f"{m}_z") for m in metrics])
+    score = F.coalesce(F.greatest(*[F.col(f"{m}_z") for m in metrics]), F.lit(0.0))
     reason = F.when(score == F.col("fare_per_mile_z"), "fare_per_mile").when(score == F.col("speed_mph_z"), "speed_mph").otherwise(
         "fare_per_minute"
     )
