@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.config import BRONZE_COLUMNS, DEFAULT_END_MONTH, DEFAULT_START_MONTH, STAGED_COLUMNS
+from tripwright.operators.dedup import keep_first
+from tripwright.operators.incremental import merge_into_table
 from tripwright.plans import bronze as bronze_plan
-from tripwright.plans import models, profiles, reports, silver, sketches
-from tripwright.plans import staging
+from tripwright.plans import models, profiles, reports, silver, sketches, staging
+from tripwright.plans.silver import day_clustered, first_load_order, read_pickup_dates
 from tripwright.plans.quality import BuiltTables, duplicate_key_values, fact_orphans, not_null_failures
 from tripwright.plans.quality import rejection_label_violations, test_suite
 from tripwright.plans.warehouse import LandedInputs, TripWarehouse, WarehouseStore
-from tripwright.sources.landing import file_month, read_table, scan_month_range as scan_months
-from tripwright.sources.tables import new_workspace
+from tripwright.sources.landing import file_month, month_range, read_table, scan_month_range as scan_months
+from tripwright.sources.tables import new_workspace, overwrite_partitions
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, materialize: bool = False) -> TripWarehouse:
@@ -101,8 +103,6 @@ def _months(landed: DataFrame) -> list[str]:
 
 def bronze_month_correction(spark: SparkSession, tables_dir: str, month: str = "2025-03") -> DataFrame:
     """Replace one Bronze month from its files' latest delivery, then fully refresh the layers."""
-    from tripwright.sources.tables import overwrite_partitions
-
     inputs = LandedInputs.read(spark, tables_dir)
     store = _store(spark, "bronze-correction")
     store.load_bronze(inputs.trip_files)
@@ -210,8 +210,6 @@ def trips_for_pickup_dates(
     spark: SparkSession, tables_dir: str, first_date: str = "2025-07-01", last_date: str = "2025-07-07"
 ) -> DataFrame:
     """Silver trips picked up in a date range, read from the month-partitioned, day-clustered table."""
-    from tripwright.plans.silver import read_pickup_dates
-
     store = _built_store(spark, tables_dir, "silver-dates")
     store.build_silver_full()
     return read_pickup_dates(store.silver_trips(), first_date, last_date)
@@ -366,8 +364,6 @@ def fact_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFr
 
 def month_by_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load one month at a time (all its deliveries, in order), run the incremental builds, count."""
-    from tripwright.sources.landing import month_range
-
     inputs = LandedInputs.read(spark, tables_dir)
     store = _store(spark, "replay")
     store.load_code_lists(inputs.trip_codes)
@@ -392,10 +388,6 @@ def month_by_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", split_at: str = "2025-09-01") -> DataFrame:
     """Merge the trips loaded from ``split_at`` on into the Silver table built from earlier loads."""
-    from tripwright.operators.dedup import keep_first
-    from tripwright.operators.incremental import merge_into_table
-    from tripwright.plans.silver import day_clustered, first_load_order
-
     store = _built_store(spark, tables_dir, "upsert")
     split = F.lit(split_at).cast("timestamp_ntz")
     staged_rows = staging.staged_trips(store.bronze())

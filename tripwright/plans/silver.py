@@ -7,13 +7,15 @@ content deduplication, so the audit trail is complete.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.config import STAGED_COLUMNS, ZONE_PLACEHOLDERS, ZONE_UNKNOWN_LABEL
 from tripwright.functions.parsing import normalize_label
 from tripwright.operators.dedup import keep_first
-from tripwright.sources.landing import csv_fields, current_zone_lines
+from tripwright.sources.landing import csv_fields, current_zone_lines, month_range
 from tripwright.sources.tables import clustered
 
 def first_load_order() -> list[F.Column]:
@@ -142,10 +144,6 @@ def read_pickup_dates(silver_table: DataFrame, first_date: str, last_date: str)
     the half-open timestamp range is pushed to the Parquet scan, where the day-clustered files'
     min/max statistics let it skip row groups of other days.
     """
-    import datetime as dt
-
-    from tripwright.sources.landing import month_range
-
     first, last = dt.date.fromisoformat(first_date), dt.date.fromisoformat(last_date)
     if last < first:
         raise ValueError(f"date range ends before it starts: {first_date} > {last_date}")
