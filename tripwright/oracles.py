@@ -17,6 +17,7 @@ SAME_RESULT_AS = {
     "rejected_trips_incremental_merge": "rejected_trips_full_build",
     "fact_trips_incremental_merge": "fact_trips_full_build",
     "keyed_upsert": "silver_trips_full_build",
+    "warehouse_build_from_scratch": "data_test_suite",
 }
 
 
