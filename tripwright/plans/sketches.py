@@ -1,6 +1,6 @@
 """Approximate summaries: distinct trips, fare quantiles and the heaviest routes.
 
-Sketch aggregates (HyperLogLog++, Greenwald-Khanna) are mergeable, so Spark computes them
+Sketch aggregates (HyperLogLog, Greenwald-Khanna) are mergeable, so Spark computes them
 partially on the map side and a hot group never reaches one task whole.
 """
 
@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from tripwright.plans.reports import with_pickup_zone
 
-# HyperLogLog++ relative standard deviation: 0.4% keeps a 2% tolerance at five standard deviations.
-DISTINCT_RSD = 0.004
+# HyperLogLog sketch size as log2 of its buckets: 2^16 buckets give a relative standard error of
+# about 0.4%, so a 2% tolerance sits five standard errors out. The sketch is a compact binary
+# value, merged across tasks, and can be stored and unioned across months.
+DISTINCT_LG_K = 16
 
 # Greenwald-Khanna accuracy for percentiles: rank error at most 1/10000 of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_trips_per_month(staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_trips_per_month(staged: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct valid trips per source month."""
     return (
         staged.where(F.col("dq_issue").isNull())
         .groupBy("source_month")
-        .agg(F.approx_count_distinct("trip_id", rsd).cast("bigint").alias("estimated_trips"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", lg_k)).cast("bigint").alias("estimated_trips"))
     )
 
 
