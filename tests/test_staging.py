@@ -35,6 +35,8 @@ def test_epoch_units_and_text_give_one_trip(spark):
             record(tpep_pickup_datetime="2025-01-15 08:00:00"),
             record(tpep_pickup_datetime="2025-01-15T08:00:00"),
             record(tpep_pickup_datetime="1736928000"),
+            record(tpep_pickup_datetime="1736928000000000000"),
+            record(tpep_pickup_datetime=1736928000.4),
         ],
     )
     assert {r.pickup_datetime for r in rows} == {dt.datetime(2025, 1, 15, 8, 0)}
@@ -42,6 +44,12 @@ def test_epoch_units_and_text_give_one_trip(spark):
     assert all(r.dq_issue is None for r in rows)
 
 
+def test_out_of_range_epochs_are_null(spark):
+    rows = stage(spark, [record(tpep_pickup_datetime=10**21), record(tpep_pickup_datetime="9" * 25)])
+    assert [r.pickup_datetime for r in rows] == [None, None]
+    assert [r.dq_issue for r in rows] == ["missing_timestamp", "missing_timestamp"]
+
+
 def test_epoch_magnitude_boundary(spark):
     seconds, millis = stage(
         spark, [record(tpep_pickup_datetime=99999999999), record(tpep_pickup_datetime=100000000000)]

@@ -130,7 +130,7 @@ def trip_timestamp_micros(value_type: Column, text: Column) -> Column:
     return (
         F.when(text.rlike(r"^[0-9]{1,18}$"), _epoch_micros_digits(text.cast("bigint")))
         .when(text.rlike(TIMESTAMP_TEXT_PATTERN), epoch_micros_of(text.try_cast("timestamp_ntz")))
-        .when(is_number, _epoch_micros_exact(text.try_cast("decimal(38,0)")))
+        .when(is_number | text.rlike(DIGITS_PATTERN), _epoch_micros_exact(text.try_cast("decimal(38,0)")))
     )
 
 

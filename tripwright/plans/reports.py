@@ -220,12 +220,19 @@ def weekend_vs_weekday_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def unknown_code_members(fact: DataFrame, silver: DataFrame) -> DataFrame:
-    """Fact rows mapped to the -1 member, by month, role and the Silver code behind them."""
+    """Fact rows mapped to the -1 member, by month, role and the Silver code behind them.
+
+    Only fact rows with some -1 key are joined back to Silver, and only the key and code columns
+    travel, so the join moves a small fraction of the fact.
+    """
     roles = [("vendor", "vendor_id"), ("payment_type", "payment_type_id"), ("rate_code", "rate_code_id")]
-    codes = silver.select(
-        "trip_id", *[F.col(c).alias(f"src_{c}") for _, c in roles]
-    )
-    joined = fact.select("trip_id", "source_month", *roles_cols(roles)).join(codes, "trip_id")
+    unknown = None
+    for _, c in roles:
+        cond = F.col(c) == -1
+        unknown = cond if unknown is None else unknown | cond
+    keys = fact.where(unknown).select("trip_id", "source_month", *[F.col(c).alias(f"fk_{c}") for _, c in roles])
+    codes = silver.select("trip_id", *[F.col(c).alias(f"src_{c}") for _, c in roles])
+    joined = keys.join(codes, "trip_id")
     stacked = ", ".join(f"'{r}', `fk_{c}`, `src_{c}`" for r, c in roles)
     return (
         joined.selectExpr("source_month", f"stack({len(roles)}, {stacked}) as (code_role, fact_key, source_code)")
@@ -233,7 +240,3 @@ def unknown_code_members(fact: DataFrame, silver: DataFrame) -> DataFrame:
         .groupBy("source_month", "code_role", "source_code")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
-
-
-def roles_cols(roles: list[tuple[str, str]]) -> list[F.Column]:
-    return [F.col(c).alias(f"fk_{c}") for _, c in roles]

@@ -61,7 +61,7 @@ num AS (
 epochs AS (
     SELECT *,
         CASE
-            WHEN regexp_full_match(t_pickup, '[0-9]{1,18}') OR y_pickup IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN
+            WHEN regexp_full_match(t_pickup, '[0-9]+') OR y_pickup IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN
                 CASE
                     WHEN abs(round(TRY_CAST(t_pickup AS DOUBLE))) >= 1e17 THEN floor(TRY_CAST(t_pickup AS HUGEINT) / 1000)
                     WHEN abs(round(TRY_CAST(t_pickup AS DOUBLE))) >= 1e14 THEN TRY_CAST(t_pickup AS HUGEINT)
@@ -72,7 +72,7 @@ epochs AS (
                 THEN epoch_us(TRY_CAST(t_pickup AS TIMESTAMP))
         END AS us_pickup,
         CASE
-            WHEN regexp_full_match(t_dropoff, '[0-9]{1,18}') OR y_dropoff IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN
+            WHEN regexp_full_match(t_dropoff, '[0-9]+') OR y_dropoff IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN
                 CASE
                     WHEN abs(round(TRY_CAST(t_dropoff AS DOUBLE))) >= 1e17 THEN floor(TRY_CAST(t_dropoff AS HUGEINT) / 1000)
                     WHEN abs(round(TRY_CAST(t_dropoff AS DOUBLE))) >= 1e14 THEN TRY_CAST(t_dropoff AS HUGEINT)
