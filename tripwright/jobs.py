@@ -374,18 +374,25 @@ def month_by_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         store.incremental_silver()
         store.incremental_rejected()
         store.incremental_fact()
-        counts = [
-            store.bronze().count(),
-            store.silver_trips().count(),
-            store.rejected_trips().count(),
-            store.fact_trips().count(),
-        ]
-        rows.append((month, *counts))
+        rows.append((month, *_table_counts(store)))
     return spark.createDataFrame(
         rows, "step_month string, bronze_rows bigint, silver_rows bigint, rejected_rows bigint, fact_rows bigint"
     )
 
 
+def _table_counts(store: WarehouseStore) -> list[int]:
+    """Row counts of Bronze, Silver, rejected trips and the fact, in one Spark job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate([store.bronze(), store.silver_trips(), store.rejected_trips(), store.fact_trips()])
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    return [counts[i] for i in range(4)]
+
+
 def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", split_at: str = "2025-09-01") -> DataFrame:
     """Merge the trips loaded from ``split_at`` on into the Silver table built from earlier loads."""
     store = _built_store(spark, tables_dir, "upsert")

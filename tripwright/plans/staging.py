@@ -7,6 +7,7 @@ behave the same. All of it is one projection over Bronze: no shuffle and no Pyth
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,23 @@ from tripwright.functions.parsing import (
 LINEAGE = ["source_month", "source_file", "file_row_number", "loaded_at"]
 _RAW = "__raw"
 
+_COLUMNS: dict[str, tuple[object, object]] = {}
+
+
+def _reused(name: str, build):
+    """Build a staging expression once per SparkContext and reuse it.
+
+    Staging is a few hundred column expressions; building them costs a JVM round trip each, about
+    a second per DataFrame. Unresolved Column expressions are immutable and refer to columns by
+    name only, so the same objects serve every DataFrame of the session.
+    """
+    sc = SparkContext._active_spark_context
+    entry = _COLUMNS.get(name)
+    if entry is None or entry[0] is not sc:
+        entry = (sc, build())
+        _COLUMNS[name] = entry
+    return entry[1]
+
 # Every raw key the staging reads, in source spelling. Timestamps are kept as VARIANT so their
 # JSON type (number or text) stays known; everything else is read as its JSON text.
 _TEXT_KEYS = [k for k, _, _ in NUMERIC_FIELDS if k != "airport_fee"] + AIRPORT_FEE_KEYS + [STORE_FLAG_KEY]
@@ -69,7 +87,7 @@ def parse_raw_record(raw_record: Column) -> Column:
 
 
 def with_raw_fields(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn(_RAW, parse_raw_record(F.col("raw_record")))
+    return bronze.withColumn(_RAW, _reused("raw", lambda: parse_raw_record(F.col("raw_record"))))
 
 
 def field_text(raw: Column, key: str) -> Column:
@@ -131,11 +149,14 @@ def timestamp_micros_columns(v: Column) -> dict[str, Column]:
 def _with_timestamps(df: DataFrame) -> DataFrame:
     """Timestamps and duration from the micros columns (computed once, reused three times)."""
     return df.withColumns(
-        {
-            "pickup_datetime": micros_to_ntz(F.col(PICKUP_US)),
-            "dropoff_datetime": micros_to_ntz(F.col(DROPOFF_US)),
-            "trip_duration_minutes": minutes_between(F.col(PICKUP_US), F.col(DROPOFF_US)),
-        }
+        _reused(
+            "timestamps",
+            lambda: {
+                "pickup_datetime": micros_to_ntz(F.col(PICKUP_US)),
+                "dropoff_datetime": micros_to_ntz(F.col(DROPOFF_US)),
+                "trip_duration_minutes": minutes_between(F.col(PICKUP_US), F.col(DROPOFF_US)),
+            },
+        )
     )
 
 
@@ -208,17 +229,27 @@ def staged_trips(bronze: DataFrame) -> DataFrame:
     The payload is parsed once into a struct; typing, identities and the label are one
     projection, fenced so that downstream filters on the label do not re-evaluate it.
     """
-    df = with_raw_fields(bronze)
-    v = F.col(_RAW)
-    cols = {**typed_columns(v), **timestamp_micros_columns(v)}
-    typed = _with_timestamps(df.select(*LINEAGE, *[e.alias(n) for n, e in cols.items()]))
-    labelled = typed.select(
-        "*",
-        trip_id_column().alias("trip_id"),
-        source_record_id_column().alias("source_record_id"),
-        quality_label().alias("dq_issue"),
+    typed_select = _reused(
+        "typed",
+        lambda: [
+            *[F.col(c) for c in LINEAGE],
+            *[
+                e.alias(n)
+                for n, e in {**typed_columns(F.col(_RAW)), **timestamp_micros_columns(F.col(_RAW))}.items()
+            ],
+        ],
+    )
+    labels = _reused(
+        "labels",
+        lambda: [
+            F.col("*"),
+            trip_id_column().alias("trip_id"),
+            source_record_id_column().alias("source_record_id"),
+            quality_label().alias("dq_issue"),
+        ],
     )
-    return fence(labelled.select(*STAGED_COLUMNS))
+    typed = _with_timestamps(with_raw_fields(bronze).select(*typed_select))
+    return fence(typed.select(*labels).select(*STAGED_COLUMNS))
 
 
 def trip_identity(bronze: DataFrame) -> DataFrame:
