@@ -75,6 +75,9 @@ def rows_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_source_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: month, Bronze rows, row-number range, first load, last delivery and delivery count;
+    audits loads and restarts.
+    """
     w = _warehouse(spark, tables_dir)
     return bronze_plan.source_inventory(w.inputs.trip_files, w.bronze)
 
@@ -114,6 +117,9 @@ def bronze_month_correction(spark: SparkSession, tables_dir: str, month: str = "
 
 
 def bronze_zone_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the latest copy of the zone lookup CSV into the Bronze zone table (four text fields), replacing
+    it whole.
+    """
     store = _store(spark, "bronze-zones")
     return store.load_bronze_zones(read_table(spark, tables_dir, "zone_csv_lines")).select(
         "location_id", "borough", "zone", "service_zone", "source_file", "loaded_at"
@@ -121,15 +127,24 @@ def bronze_zone_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_list_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate and load the vendor, payment type and rate code lists as typed tables; a malformed or
+    repeated code fails the job.
+    """
     store = _store(spark, "code-lists")
     return store.load_code_lists(read_table(spark, tables_dir, "trip_codes"))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source month, each top-level key of the raw records and how many Bronze rows carry it, to spot
+    renamed or new fields.
+    """
     return profiles.schema_drift_report(_warehouse(spark, tables_dir).bronze)
 
 
 def timestamp_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source month and role (pickup, dropoff), how many raw timestamps are absent, null, epochs of each
+    unit, text or unparsable.
+    """
     return profiles.timestamp_encoding_profile(_warehouse(spark, tables_dir).bronze)
 
 
@@ -137,39 +152,54 @@ def timestamp_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trip_field_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eighteen non-time fields of every Bronze row typed, renamed and defaulted, with the malformed-
+    field flag.
+    """
     return staging.typed_fields(_warehouse(spark, tables_dir).bronze)
 
 
 def trip_timestamp_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and dropoff of every Bronze row as wall-clock timestamps, and the duration in minutes."""
     return staging.parsed_timestamps(_warehouse(spark, tables_dir).bronze)
 
 
 def trip_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content identity (trip_id) and physical identity (source_record_id) of every Bronze row."""
     return staging.trip_identity(_warehouse(spark, tables_dir).bronze)
 
 
 def trip_quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first of the ten ordered quality rules each Bronze row breaks, or null when it is valid."""
     return staging.trip_quality_labels(_warehouse(spark, tables_dir).bronze)
 
 
 def staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed, identified and labelled 29-column view of every Bronze row."""
     return _warehouse(spark, tables_dir).staged
 
 
 def invalid_numeric_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source month and raw numeric key, Bronze rows whose value is present but does not convert."""
     return profiles.invalid_numeric_field_profile(_warehouse(spark, tables_dir).bronze)
 
 
 def late_arriving_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose pickup lies outside their file month, counted by file month and pickup month with the
+    pickup range.
+    """
     return profiles.late_arriving_trips(_warehouse(spark, tables_dir).staged)
 
 
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips found in more than one Bronze row: copies, the copy Silver keeps, and first and last load
+    times.
+    """
     w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.duplicate_trip_report(w.staged, w.silver)
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per source month and rule, with their share of the month's Bronze rows."""
     w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.rejection_summary(w.rejected, w.bronze)
 
@@ -185,24 +215,36 @@ def _built_store(spark: SparkSession, tables_dir: str, name: str) -> WarehouseSt
 
 
 def silver_trips_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build Silver trips from all of Bronze (valid rows, first load of each trip), partitioned by month and
+    clustered by day.
+    """
     store = _built_store(spark, tables_dir, "silver-full")
     store.build_silver_full()
     return store.silver_trips()
 
 
 def rejected_trips_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the rejected-trips audit table from all of Bronze: every invalid row with its rule, partitioned
+    by month.
+    """
     store = _built_store(spark, tables_dir, "rejected-full")
     store.build_rejected_full()
     return store.rejected_trips()
 
 
 def silver_zones_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the current zone lookup into one row per numeric zone id with normalised labels, replacing the
+    table.
+    """
     store = _store(spark, "silver-zones")
     store.load_bronze_zones(read_table(spark, tables_dir, "zone_csv_lines"))
     return store.build_silver_zones()
 
 
 def zone_lookup_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every data line of the current zone lookup: kept, invalid_id or duplicate_id, with
+    placeholder counts.
+    """
     return silver.zone_lookup_quality(_warehouse(spark, tables_dir).bronze_zones)
 
 
@@ -229,30 +271,39 @@ def _dimension_store(spark: SparkSession, tables_dir: str, name: str) -> Warehou
 
 
 def dim_zone_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the zone dimension: Silver zones without lineage, plus an airport flag."""
     return _dimension_store(spark, tables_dir, "dim-zone").dim("dim_zone")
 
 
 def dim_vendor_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the vendor dimension from its code list, including the -1 member."""
     return _dimension_store(spark, tables_dir, "dim-vendor").dim("dim_vendor")
 
 
 def dim_payment_type_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the payment type dimension from its code list, including the -1 member."""
     return _dimension_store(spark, tables_dir, "dim-payment-type").dim("dim_payment_type")
 
 
 def dim_rate_code_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the rate code dimension from its code list, including the -1 member."""
     return _dimension_store(spark, tables_dir, "dim-rate-code").dim("dim_rate_code")
 
 
 def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the calendar dimension for the default date range."""
     return _dimension_store(spark, tables_dir, "dim-date").dim("dim_date")
 
 
 def dim_time_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the minute-of-day dimension."""
     return _dimension_store(spark, tables_dir, "dim-time").dim("dim_time")
 
 
 def fact_trips_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the trip fact from Silver: date, time, zone and code keys, measures and lineage, partitioned by
+    month.
+    """
     store = _built_store(spark, tables_dir, "fact-full")
     store.load_code_lists(read_table(spark, tables_dir, "trip_codes"))
     store.build_silver_full()
@@ -261,6 +312,9 @@ def fact_trips_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_join_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row with its nine keys resolved to role-prefixed dimension attributes; no row lost or
+    repeated.
+    """
     return _warehouse(spark, tables_dir).star()
 
 
@@ -268,36 +322,44 @@ def star_join_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 34 not-null data tests, with the number of null rows each finds."""
     return not_null_failures(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key value repeated in a column that must be unique (13 tests), with its count."""
     return duplicate_key_values(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def check_fact_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null fact keys with no row in their dimension (9 tests), with the fact rows carrying them."""
     return fact_orphans(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def check_rejection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejection labels outside the ten rule names, with counts (the accepted-values test)."""
     return rejection_label_violations(_warehouse(spark, tables_dir).rejected)
 
 
 def data_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 57 data tests over the built layers, one row per test with its failure count."""
     return test_suite(_built(_warehouse(spark, tables_dir, materialize=True)))
 
 
 def row_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, Bronze rows reconciled with Silver, rejected, dropped duplicates and fact rows."""
     w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.row_conservation_check(w.bronze, w.staged, w.silver, w.rejected, w.fact)
 
 
 def load_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The high-water mark (greatest loaded_at) of Silver trips, rejected trips and the fact."""
     w = _warehouse(spark, tables_dir, materialize=True)
     return profiles.load_watermarks({"silver_trips": w.silver, "rejected_trips": w.rejected, "fact_trips": w.fact})
 
 
 def unknown_code_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows mapped to the -1 member, by month, code role and the Silver code behind them."""
     w = _warehouse(spark, tables_dir, materialize=True)
     return reports.unknown_code_members(w.fact, w.silver)
 
@@ -351,14 +413,20 @@ def _replay_by_delivery(spark: SparkSession, tables_dir: str, name: str, builds:
 
 
 def silver_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay deliveries in order, building Silver incrementally after each; returns the final Silver table.
+    """
     return _replay_by_delivery(spark, tables_dir, "silver-incremental", ["silver"]).silver_trips()
 
 
 def rejected_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay deliveries in order, merging rejected rows incrementally after each; returns the final table."""
     return _replay_by_delivery(spark, tables_dir, "rejected-incremental", ["rejected"]).rejected_trips()
 
 
 def fact_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay deliveries in order, building Silver then the fact incrementally after each; returns the final
+    fact.
+    """
     return _replay_by_delivery(spark, tables_dir, "fact-incremental", ["silver", "fact"]).fact_trips()
 
 
@@ -411,85 +479,104 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", spl
 
 
 def revenue_by_borough_period_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue by pickup borough, day period and payment type: the flagship report."""
     w = _warehouse(spark, tables_dir)
     return reports.revenue_by_borough_period_payment(w.fact, w.dim_zone, w.dim_time, w.dim_payment_type)
 
 
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup day: trips, passengers, distance, revenue and mean duration."""
     return reports.daily_trip_summary(_warehouse(spark, tables_dir).fact)
 
 
 def hourly_demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean fare by ISO weekday and pickup hour."""
     w = _warehouse(spark, tables_dir)
     return reports.hourly_demand_by_weekday(w.fact, w.dim_date)
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-destination matrix: trips, revenue and mean distance per ordered zone pair."""
     return reports.zone_pair_flows(_warehouse(spark, tables_dir).fact)
 
 
 def top_pickup_zones_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of each source month."""
     w = _warehouse(spark, tables_dir)
     return reports.top_pickup_zones_per_month(w.fact, w.dim_zone)
 
 
 def airport_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport against other pickups per month: trips, mean fare, airport fees and tolls."""
     w = _warehouse(spark, tables_dir)
     return reports.airport_trip_summary(w.fact, w.dim_zone)
 
 
 def tip_rate_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tips, fares and tip rate per payment type."""
     return reports.tip_rate_by_payment_type(_warehouse(spark, tables_dir).fact)
 
 
 def rush_hour_speed_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed (distance over time) by pickup borough, rush hour against other hours."""
     w = _warehouse(spark, tables_dir)
     return reports.rush_hour_speed_by_borough(w.fact, w.dim_zone, w.dim_time)
 
 
 def vendor_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per vendor and month, and each vendor's share of the month."""
     return reports.vendor_monthly_share(_warehouse(spark, tables_dir).fact)
 
 
 def rate_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per rate code and month."""
     return reports.rate_code_mix(_warehouse(spark, tables_dir).fact)
 
 
 def congestion_fees_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion, CBD and airport fee totals by month and pickup borough."""
     w = _warehouse(spark, tables_dir)
     return reports.congestion_fees_by_month(w.fact, w.dim_zone)
 
 
 def passenger_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per passenger count, unknown counts as their own group."""
     return reports.passenger_count_distribution(_warehouse(spark, tables_dir).fact)
 
 
 def trip_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean distance per five-minute duration bucket."""
     return reports.trip_duration_histogram(_warehouse(spark, tables_dir).fact)
 
 
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per month with the change from the previous month."""
     return reports.month_over_month_growth(_warehouse(spark, tables_dir).fact)
 
 
 def running_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per pickup day with its running total within the month."""
     return reports.running_daily_revenue(_warehouse(spark, tables_dir).fact)
 
 
 def daily_zone_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup zones ranked by trips within each day (dense rank)."""
     return reports.daily_zone_rank(_warehouse(spark, tables_dir).fact)
 
 
 def cross_borough_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's trips that end in another borough than they start."""
     w = _warehouse(spark, tables_dir)
     return reports.cross_borough_share(w.fact, w.dim_zone)
 
 
 def store_and_forward_rate_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor, trips sent with store-and-forward, without it, and with the flag unknown."""
     return reports.store_and_forward_rate_by_vendor(_warehouse(spark, tables_dir).fact)
 
 
 def weekend_vs_weekday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, weekend against weekday trips: counts and mean fare, distance and duration."""
     w = _warehouse(spark, tables_dir)
     return reports.weekend_vs_weekday_summary(w.fact, w.dim_date)
 
@@ -498,23 +585,28 @@ def weekend_vs_weekday_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_trips_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct valid trips per month from a HyperLogLog sketch."""
     return sketches.approx_distinct_trips_per_month(_warehouse(spark, tables_dir).staged)
 
 
 def approx_fare_quantiles_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per pickup borough."""
     w = _warehouse(spark, tables_dir)
     return sketches.approx_fare_quantiles_by_borough(w.fact, w.dim_zone)
 
 
 def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The heaviest pickup-to-dropoff zone pairs with their trip counts."""
     return sketches.approx_top_routes(_warehouse(spark, tables_dir).fact)
 
 
 def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a fare model on trips before 2026 and predict the fare of every later trip."""
     w = _warehouse(spark, tables_dir)
     return models.fare_estimate(w.fact)
 
 
 def trip_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every trip against its route's normal fare, speed and fare per minute, flagging outliers."""
     w = _warehouse(spark, tables_dir)
     return models.trip_anomalies(w.fact, w.dim_zone)

@@ -57,6 +57,7 @@ def positions_of(scanned: DataFrame) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The Bronze table at ``path`` in its column order (empty when not written yet)."""
     return read_or_empty(spark, path, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 

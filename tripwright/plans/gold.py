@@ -59,6 +59,7 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR_START, end: str
 
 
 def day_period(hour: F.Column) -> F.Column:
+    """Period of the day of an hour: Madrugada, Mañana, Tarde or Noche."""
     expr = None
     for lo, hi, label in DAY_PERIODS:
         cond = hour.between(lo, hi)
@@ -94,14 +95,17 @@ def dim_zone(silver_zones: DataFrame) -> DataFrame:
 
 
 def code_list(codes: DataFrame, code_set: str) -> DataFrame:
+    """The rows of one code set."""
     return codes.where(F.col("code_set") == code_set)
 
 
 def dim_vendor(codes: DataFrame) -> DataFrame:
+    """Vendor dimension: id and name, including the -1 member."""
     return code_list(codes, "vendor").select(F.col("code").alias("vendor_id"), F.col("name").alias("vendor_name"))
 
 
 def dim_payment_type(codes: DataFrame) -> DataFrame:
+    """Payment type dimension: id, name and description, including the -1 member."""
     return code_list(codes, "payment_type").select(
         F.col("code").alias("payment_type_id"),
         F.col("name").alias("payment_type_name"),
@@ -110,6 +114,7 @@ def dim_payment_type(codes: DataFrame) -> DataFrame:
 
 
 def dim_rate_code(codes: DataFrame) -> DataFrame:
+    """Rate code dimension: id, name and description, including 99 and the -1 member."""
     return code_list(codes, "rate_code").select(
         F.col("code").alias("rate_code_id"),
         F.col("name").alias("rate_code_name"),

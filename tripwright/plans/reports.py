@@ -29,16 +29,19 @@ def with_pickup_zone(fact: DataFrame, zones: DataFrame, attrs: list[str], prefix
 
 
 def with_dropoff_zone(fact: DataFrame, zones: DataFrame, attrs: list[str]) -> DataFrame:
+    """Attach dropoff-zone attributes (null when the zone has no dimension row)."""
     z = bounded_broadcast(zones.select(F.col("location_id").alias("__dz"), *[F.col(a).alias("dropoff_" + a) for a in attrs]))
     return fact.join(z, F.col("dropoff_location_id") == F.col("__dz"), "left").drop("__dz")
 
 
 def with_pickup_time(fact: DataFrame, times: DataFrame, attrs: list[str]) -> DataFrame:
+    """Attach time-of-day attributes of the pickup minute."""
     t = bounded_broadcast(times.select(F.col("time_key").alias("__tk"), *attrs))
     return fact.join(t, F.col("pickup_time_key") == F.col("__tk"), "left").drop("__tk")
 
 
 def with_pickup_date(fact: DataFrame, dates: DataFrame, attrs: list[str], how: str = "left") -> DataFrame:
+    """Attach calendar attributes of the pickup day; ``how="inner"`` leaves out days outside the calendar."""
     d = bounded_broadcast(dates.select(F.col("date_key").alias("__dk"), *attrs))
     return fact.join(d, F.col("pickup_date_key") == F.col("__dk"), how).drop("__dk")
 
@@ -57,6 +60,7 @@ def revenue_by_borough_period_payment(
 
 
 def daily_trip_summary(fact: DataFrame) -> DataFrame:
+    """Trips, passengers, distance, revenue and mean duration per pickup day."""
     return fact.groupBy("pickup_date_key").agg(
         _trips(),
         F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers"),
@@ -75,6 +79,7 @@ def hourly_demand_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def zone_pair_flows(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance per ordered pickup and dropoff zone pair."""
     return fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
         _trips(),
         _exact_sum("total_amount").alias("revenue"),
@@ -98,6 +103,7 @@ def top_pickup_zones_per_month(fact: DataFrame, zones: DataFrame, top: int = 10)
 
 
 def airport_trip_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Airport against other pickups per month (no zone row counts as not an airport)."""
     df = with_pickup_zone(fact, zones, ["is_airport"])
     return df.groupBy(
         "source_month", F.coalesce(F.col("pickup_is_airport"), F.lit(False)).alias("is_airport_pickup")
@@ -110,6 +116,7 @@ def airport_trip_summary(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def tip_rate_by_payment_type(fact: DataFrame) -> DataFrame:
+    """Tips, fares and tips over fares per payment type (null rate when fares are not positive)."""
     agg = fact.groupBy("payment_type_id").agg(
         _trips(), _exact_sum("tip_amount").alias("tips"), _exact_sum("fare_amount").alias("fares")
     )
@@ -132,16 +139,19 @@ def rush_hour_speed_by_borough(fact: DataFrame, zones: DataFrame, times: DataFra
 
 
 def vendor_monthly_share(fact: DataFrame) -> DataFrame:
+    """Trips per vendor and month and the share of the month; the window runs over the small counts."""
     counts = fact.groupBy("source_month", "vendor_id").agg(_trips())
     month_total = F.sum("trips").over(Window.partitionBy("source_month"))
     return counts.withColumn("share", F.col("trips") / month_total)
 
 
 def rate_code_mix(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per month and rate code."""
     return fact.groupBy("source_month", "rate_code_id").agg(_trips(), _exact_sum("total_amount").alias("revenue"))
 
 
 def congestion_fees_by_month(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Congestion, CBD and airport fee totals per month and pickup borough."""
     df = with_pickup_zone(fact, zones, ["borough"])
     return df.groupBy("source_month", "pickup_borough").agg(
         _trips(),
@@ -152,10 +162,12 @@ def congestion_fees_by_month(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def passenger_count_distribution(fact: DataFrame) -> DataFrame:
+    """Trips per passenger count, null as its own group."""
     return fact.groupBy("passenger_count").agg(_trips())
 
 
 def trip_duration_histogram(fact: DataFrame, bucket_minutes: int = 5) -> DataFrame:
+    """Trips and mean distance per duration bucket of ``bucket_minutes``."""
     bucket = (F.floor(F.col("trip_duration_minutes") / bucket_minutes) * bucket_minutes).cast("int")
     return fact.groupBy(bucket.alias("bucket_start_minutes")).agg(
         _trips(), F.avg(F.col("trip_distance_miles").cast("double")).alias("avg_distance_miles")
@@ -175,6 +187,7 @@ def month_over_month_growth(fact: DataFrame) -> DataFrame:
 
 
 def running_daily_revenue(fact: DataFrame) -> DataFrame:
+    """Daily revenue and its running total within the calendar month, over the small daily result."""
     daily = fact.groupBy("pickup_date_key").agg(_exact_sum("total_amount").alias("revenue"))
     month = (F.col("pickup_date_key") / 100).cast("int")
     w = Window.partitionBy(month).orderBy("pickup_date_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -182,12 +195,14 @@ def running_daily_revenue(fact: DataFrame) -> DataFrame:
 
 
 def daily_zone_rank(fact: DataFrame) -> DataFrame:
+    """Trips per day and pickup zone with the dense rank of the zone within its day."""
     counts = fact.groupBy("pickup_date_key", "pickup_location_id").agg(_trips())
     w = Window.partitionBy("pickup_date_key").orderBy(F.col("trips").desc())
     return counts.withColumn("zone_rank", F.dense_rank().over(w).cast("int"))
 
 
 def cross_borough_share(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per month ending in a different borough than they start, and their share."""
     df = with_dropoff_zone(with_pickup_zone(fact, zones, ["borough"]), zones, ["borough"])
     cross = F.col("pickup_borough").isNotNull() & F.col("dropoff_borough").isNotNull() & (
         F.col("pickup_borough") != F.col("dropoff_borough")
@@ -200,6 +215,7 @@ def cross_borough_share(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def store_and_forward_rate_by_vendor(fact: DataFrame) -> DataFrame:
+    """Trips per vendor split by the store-and-forward flag: true, false and unknown."""
     flag = F.col("is_store_and_forward")
     return fact.groupBy("vendor_id").agg(
         _trips(),
@@ -210,6 +226,7 @@ def store_and_forward_rate_by_vendor(fact: DataFrame) -> DataFrame:
 
 
 def weekend_vs_weekday_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per month, weekend against weekday trips and their mean fare, distance and duration."""
     df = with_pickup_date(fact, dates, ["is_weekend"], how="inner")
     return df.groupBy("source_month", "is_weekend").agg(
         _trips(),

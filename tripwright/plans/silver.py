@@ -24,10 +24,12 @@ def first_load_order() -> list[F.Column]:
 
 
 def valid_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows that break no quality rule."""
     return staged.where(F.col("dq_issue").isNull())
 
 
 def invalid_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows labelled with a broken rule."""
     return staged.where(F.col("dq_issue").isNotNull())
 
 

@@ -87,6 +87,7 @@ def parse_raw_record(raw_record: Column) -> Column:
 
 
 def with_raw_fields(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the parsed record struct attached."""
     return bronze.withColumn(_RAW, _reused("raw", lambda: parse_raw_record(F.col("raw_record"))))
 
 

@@ -20,10 +20,12 @@ _MONTH = re.compile(r"^(\d{4})-(\d{2})(-\d{2})?$")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a landed table in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table as a DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
