@@ -20,12 +20,22 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def lookup_or_unknown(
-    df: DataFrame, dim: DataFrame, df_key: str, dim_key: str, out: str, unknown: int = -1
+    df: DataFrame,
+    dim: DataFrame,
+    df_key: str,
+    dim_key: str,
+    out: str,
+    unknown: int = -1,
+    size_checked: bool = False,
 ) -> DataFrame:
     """Replace ``df_key`` by the dimension key when listed, else by the unknown member.
 
-    A left join, so no row is lost; null and unlisted codes both map to ``unknown``.
+    A left join, so no row is lost; null and unlisted codes both map to ``unknown``. Pass
+    ``size_checked`` when ``dim`` comes from a DataFrame already passed through
+    ``bounded_broadcast``: the broadcast hint carries through its filters and projections.
     """
-    keys = bounded_broadcast(dim.select(F.col(dim_key).alias("__dim_key")).distinct())
+    keys = dim.select(F.col(dim_key).alias("__dim_key")).distinct()
+    if not size_checked:
+        keys = bounded_broadcast(keys)
     joined = df.join(keys, F.col(df_key) == F.col("__dim_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__dim_key"), F.lit(unknown).cast("bigint"))).drop("__dim_key")

@@ -135,11 +135,13 @@ def fact_trips(silver: DataFrame, codes: DataFrame) -> DataFrame:
         date_key(F.col("dropoff_datetime")).alias("dropoff_date_key"),
         time_key(F.col("dropoff_datetime")).alias("dropoff_time_key"),
     )
-    keyed = lookup_or_unknown(keyed, dim_vendor(codes), "vendor_id", "vendor_id", "vendor_id", UNKNOWN_MEMBER)
-    keyed = lookup_or_unknown(
-        keyed, dim_payment_type(codes), "payment_type_id", "payment_type_id", "payment_type_id", UNKNOWN_MEMBER
-    )
-    keyed = lookup_or_unknown(keyed, dim_rate_code(codes), "rate_code_id", "rate_code_id", "rate_code_id", UNKNOWN_MEMBER)
+    # One size check covers the three code lists; each lookup is a broadcast hash join.
+    listed = bounded_broadcast(codes.select("code_set", "code"))
+    for dim, key in ((dim_vendor, "vendor_id"), (dim_payment_type, "payment_type_id"), (dim_rate_code, "rate_code_id")):
+        keyed = lookup_or_unknown(
+            keyed, dim(listed.withColumn("name", F.lit(None)).withColumn("description", F.lit(None))),
+            key, key, key, UNKNOWN_MEMBER, size_checked=True,
+        )
     return keyed.select(*FACT_COLUMNS)
 
 
