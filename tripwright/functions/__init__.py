@@ -1,6 +1,7 @@
 """Column functions: each takes and returns ``pyspark.sql.Column`` built from Spark built-ins only."""
 
 from tripwright.functions.parsing import (
+    apply_null_policy,
     epoch_micros_of,
     micros_to_ntz,
     minutes_between,
@@ -17,6 +18,7 @@ from tripwright.functions.parsing import (
 from tripwright.functions.keys import content_hash, date_key, time_key
 
 __all__ = [
+    "apply_null_policy",
     "content_hash",
     "date_key",
     "epoch_micros_of",

@@ -46,6 +46,22 @@ def to_whole_number(text: Column) -> Column:
     return plain_number_text(text).try_cast("decimal(38,0)").try_cast("bigint")
 
 
+def apply_null_policy(
+    columns: dict[str, Column],
+    zero_means_null: list[str],
+    defaults: dict[str, tuple[object, str]],
+) -> dict[str, Column]:
+    """Standardise missing values: a zero that means "not captured" becomes null and is never
+    imputed, and absent values with a known meaning get a default of the column's own type
+    (``defaults`` maps a column to ``(value, type)``). Columns not named are returned unchanged."""
+    out = dict(columns)
+    for name in zero_means_null:
+        out[name] = F.nullif(out[name], F.lit(0).cast("bigint"))
+    for name, (value, data_type) in defaults.items():
+        out[name] = F.coalesce(out[name], F.lit(value).cast(data_type))
+    return out
+
+
 def normalize_flag(text: Column) -> Column:
     """Trimmed, upper-cased Y is true and N is false; anything else, null included, is null."""
     t = F.upper(F.trim(text))

@@ -30,6 +30,7 @@ from tripwright.config import (
 from tripwright.functions.keys import content_hash
 from tripwright.operators.fence import fence
 from tripwright.functions.parsing import (
+    apply_null_policy,
     micros_to_ntz,
     minutes_between,
     normalize_flag,
@@ -127,10 +128,16 @@ def typed_columns(v: Column) -> dict[str, Column]:
     has_invalid = invalid[0]
     for cond in invalid[1:]:
         has_invalid = has_invalid | cond
-    cols["passenger_count"] = F.nullif(cols["passenger_count"], F.lit(0).cast("bigint"))
-    cols["rate_code_id"] = F.coalesce(cols["rate_code_id"], F.lit(RATE_CODE_NOT_REPORTED).cast("bigint"))
-    for name in ZERO_DEFAULT_CHARGES:
-        cols[name] = F.coalesce(cols[name], F.lit(0).cast(AMOUNT_TYPE))
+    # Zero passengers is an uncaptured value; an absent rate code is "not reported"; an absent
+    # charge was not charged. Fare and total get no default.
+    cols = apply_null_policy(
+        cols,
+        zero_means_null=["passenger_count"],
+        defaults={
+            "rate_code_id": (RATE_CODE_NOT_REPORTED, "bigint"),
+            **{name: (0, AMOUNT_TYPE) for name in ZERO_DEFAULT_CHARGES},
+        },
+    )
     cols["is_store_and_forward"] = normalize_flag(field_text(v, STORE_FLAG_KEY))
     cols["has_invalid_numeric"] = has_invalid
     return cols
