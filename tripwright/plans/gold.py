@@ -137,10 +137,9 @@ def fact_trips(silver: DataFrame, codes: DataFrame) -> DataFrame:
     )
     # One size check covers the three code lists; each lookup is a broadcast hash join.
     listed = bounded_broadcast(codes.select("code_set", "code"))
-    for dim, key in ((dim_vendor, "vendor_id"), (dim_payment_type, "payment_type_id"), (dim_rate_code, "rate_code_id")):
+    for code_set, key in (("vendor", "vendor_id"), ("payment_type", "payment_type_id"), ("rate_code", "rate_code_id")):
         keyed = lookup_or_unknown(
-            keyed, dim(listed.withColumn("name", F.lit(None)).withColumn("description", F.lit(None))),
-            key, key, key, UNKNOWN_MEMBER, size_checked=True,
+            keyed, code_list(listed, code_set), key, "code", key, UNKNOWN_MEMBER, size_checked=True
         )
     return keyed.select(*FACT_COLUMNS)
 
