@@ -63,7 +63,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, *, k: int = 5, trees: int = 48, share: float = 0.4, seed: int = 11
+    vectors: DataFrame, queries: DataFrame, *, k: int = 5, trees: int = 48, share: float = 1.0, seed: int = 11
 ) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest found for each query by cosine, best first.
 
