@@ -4,8 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import MISSING, bronze_rows, record
+from tripwright.functions.parsing import to_amount, trip_timestamp_micros
 from tripwright.plans.staging import staged_trips
 
 
@@ -215,3 +217,14 @@ def test_lineage_does_not_change_trip_id(spark):
     b, c = staged_trips(other).orderBy("file_row_number").collect()
     assert a.trip_id == b.trip_id == c.trip_id
     assert b.source_record_id != c.source_record_id
+
+
+@pytest.mark.parametrize("text, amount", [("2.30", "2.30"), ("2.30\n", None), ("1e3", None), ("-.5", "-0.50")])
+def test_only_plain_decimal_text_is_a_number(spark, text, amount):
+    value = spark.createDataFrame([(text,)], "t string").select(to_amount(F.col("t"))).first()[0]
+    assert (None if value is None else str(value)) == amount
+
+
+def test_eighteen_digit_nanoseconds_are_cut_exactly(spark):
+    row = spark.createDataFrame([("123456789012345000",)], "t string")
+    assert row.select(trip_timestamp_micros(F.lit("BIGINT"), F.col("t"))).first()[0] == 123456789012345

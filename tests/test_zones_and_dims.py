@@ -2,7 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tripwright.plans import gold, silver
+from tripwright.plans.warehouse import validate_code_lists
+from tripwright.sources.landing import csv_fields
 
 
 def zone_lines(spark, lines, fetched_at=dt.datetime(2026, 5, 1, 5)):
@@ -89,3 +94,15 @@ def test_dim_time(spark):
     assert sum(r.is_rush_hour for r in rows) == 420
     r = [x for x in rows if x.time_key == 905][0]
     assert (r.hour, r.minute, r.time_label) == (9, 5, "09:05")
+
+
+def test_empty_first_csv_field_keeps_the_others_in_place(spark):
+    row = spark.createDataFrame([(",Brightwater,No Id Row,Outer Zone",)], "line string")
+    fields = row.select(*[f.alias(f"f{i}") for i, f in enumerate(csv_fields(F.col("line"), 4))]).first()
+    assert tuple(fields) == (None, "Brightwater", "No Id Row", "Outer Zone")
+
+
+def test_unknown_code_set_is_refused(spark):
+    codes = spark.createDataFrame([("colour", 1, "Rojo", None)], "code_set string, code bigint, name string, description string")
+    with pytest.raises(ValueError, match="malformed code list"):
+        validate_code_lists(codes)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tripwright.config import AMOUNT_TYPE, DURATION_TYPE
 
-# Plain decimal text with an optional sign; an exponent is accepted because JSON numbers that do
-# not fit a decimal are rendered that way. Spaces, commas, NaN and empty text do not match.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Plain decimal text with an optional sign. Exponents, spaces, line breaks, commas, NaN and empty
+# text do not match.
+PLAIN_NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Text of digits only is read as an epoch, like a JSON number.
 DIGITS_PATTERN = r"^[0-9]+$"
@@ -124,7 +124,7 @@ def _epoch_micros_exact(whole: Column) -> Column:
 def _epoch_micros_digits(n: Column) -> Column:
     """Epoch micros of a non-negative whole number below 1e18 (always in range)."""
     return (
-        F.when(n >= F.lit(10**17), (n / F.lit(1000)).cast("bigint"))
+        F.when(n >= F.lit(10**17), F.call_function("div", n, F.lit(1000)))
         .when(n >= F.lit(10**14), n)
         .when(n >= F.lit(10**11), n * F.lit(1000))
         .otherwise(n * F.lit(1000000))

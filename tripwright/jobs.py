@@ -260,44 +260,46 @@ def trips_for_pickup_dates(
 # ---- Gold ---------------------------------------------------------------------------------------
 
 
-def _dimension_store(spark: SparkSession, tables_dir: str, name: str) -> WarehouseStore:
-    inputs = LandedInputs.read(spark, tables_dir)
-    store = _store(spark, name)
-    store.load_bronze_zones(inputs.zone_csv_lines)
-    store.load_code_lists(inputs.trip_codes)
-    store.build_silver_zones()
-    store.build_dimensions()
-    return store
+def _dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One dimension, built from the one table it comes from."""
+    store = _store(spark, name.replace("_", "-"))
+    if name == "dim_zone":
+        store.load_bronze_zones(read_table(spark, tables_dir, "zone_csv_lines"))
+        store.build_silver_zones()
+    elif name not in ("dim_date", "dim_time"):
+        store.load_code_lists(read_table(spark, tables_dir, "trip_codes"))
+    store.build_dimensions(name)
+    return store.dim(name)
 
 
 def dim_zone_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the zone dimension: Silver zones without lineage, plus an airport flag."""
-    return _dimension_store(spark, tables_dir, "dim-zone").dim("dim_zone")
+    return _dimension(spark, tables_dir, "dim_zone")
 
 
 def dim_vendor_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the vendor dimension from its code list, including the -1 member."""
-    return _dimension_store(spark, tables_dir, "dim-vendor").dim("dim_vendor")
+    return _dimension(spark, tables_dir, "dim_vendor")
 
 
 def dim_payment_type_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the payment type dimension from its code list, including the -1 member."""
-    return _dimension_store(spark, tables_dir, "dim-payment-type").dim("dim_payment_type")
+    return _dimension(spark, tables_dir, "dim_payment_type")
 
 
 def dim_rate_code_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the rate code dimension from its code list, including the -1 member."""
-    return _dimension_store(spark, tables_dir, "dim-rate-code").dim("dim_rate_code")
+    return _dimension(spark, tables_dir, "dim_rate_code")
 
 
 def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the calendar dimension for the default date range."""
-    return _dimension_store(spark, tables_dir, "dim-date").dim("dim_date")
+    return _dimension(spark, tables_dir, "dim_date")
 
 
 def dim_time_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the minute-of-day dimension."""
-    return _dimension_store(spark, tables_dir, "dim-time").dim("dim_time")
+    return _dimension(spark, tables_dir, "dim_time")
 
 
 def fact_trips_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,7 +404,8 @@ def _replay_by_delivery(spark: SparkSession, tables_dir: str, name: str, builds:
     """Load Bronze one delivery at a time and run the named incremental builds after each."""
     inputs = LandedInputs.read(spark, tables_dir)
     store = _store(spark, name)
-    store.load_code_lists(inputs.trip_codes)
+    if "fact" in builds:
+        store.load_code_lists(inputs.trip_codes)
 
     def after_each(_):
         for b in builds:
@@ -471,7 +474,7 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", spl
     batch = keep_first(
         staged_rows.where((F.col("loaded_at") >= split) & F.col("dq_issue").isNull()), ["trip_id"], first_load_order()
     ).select(*STAGED_COLUMNS)
-    merge_into_table(store.silver_trips(), day_clustered(batch), store.path("silver/trips"), "trip_id", mode)
+    merge_into_table(store.silver_trips(), batch, store.path("silver/trips"), "trip_id", mode, layout=day_clustered)
     return store.silver_trips()
 
 

@@ -6,6 +6,8 @@ every table here (a trip lies in its file's month), so partition-wise rewriting
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +79,15 @@ def merge_into_table(
     when_matched: str = "update",
     partition_column: str = PARTITION_COLUMN,
     target_exists: bool = True,
+    layout: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> list[str]:
     """Merge ``batch`` into the partitioned table at ``path``; returns the months written.
 
     The batch is materialised once with ``checkpoint()`` (validation, the month list and the
     write then read it, not its lineage). It must have unique, non-null keys. Under ``ignore``
     only new keys are appended; under ``update`` the touched months are rebuilt from stored rows
-    minus matched keys plus the batch, and written with dynamic partition overwrite.
+    minus matched keys plus the batch, and written with dynamic partition overwrite. ``layout``
+    arranges the merged rows just before they are written, since the joins by key scatter them.
     """
     if when_matched not in ("update", "ignore"):
         raise ValueError(f"when_matched must be 'update' or 'ignore', not {when_matched!r}")
@@ -93,11 +97,15 @@ def merge_into_table(
     if not months:
         return []
     if not target_exists:
-        append_partitioned(frozen, path, partition_column)
+        append_partitioned(layout(frozen), path, partition_column)
         return months
-    scope = target.where(F.col(partition_column).isin(months))
     if when_matched == "ignore":
-        append_partitioned(frozen.join(scope.select(key), on=key, how="left_anti"), path, partition_column)
+        new = frozen.join(target.select(key), on=key, how="left_anti")
+        append_partitioned(layout(new), path, partition_column)
     else:
-        overwrite_partitions(merge_rows(scope, frozen, key, "update"), path, partition_column)
+        # A key may be stored under another month than the batch gives it.
+        held = target.select(key, partition_column).join(frozen.select(key), on=key, how="left_semi")
+        months = sorted({*months, *(r[0] for r in held.select(partition_column).distinct().collect())})
+        scope = target.where(F.col(partition_column).isin(months))
+        overwrite_partitions(layout(merge_rows(scope, frozen, key, "update")), path, partition_column)
     return months

@@ -39,23 +39,23 @@ raw AS (
 ),
 num AS (
     SELECT *,
-        CASE WHEN regexp_full_match(t_vendor, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(TRY_CAST(t_vendor AS DECIMAL(38,0)) AS BIGINT) END AS n_vendor,
-        CASE WHEN regexp_full_match(t_passengers, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(TRY_CAST(t_passengers AS DECIMAL(38,0)) AS BIGINT) END AS n_passengers,
-        CASE WHEN regexp_full_match(t_distance, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_distance AS DECIMAL(12,2)) END AS n_distance,
-        CASE WHEN regexp_full_match(t_rate, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(TRY_CAST(t_rate AS DECIMAL(38,0)) AS BIGINT) END AS n_rate,
-        CASE WHEN regexp_full_match(t_pu, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(TRY_CAST(t_pu AS DECIMAL(38,0)) AS BIGINT) END AS n_pu,
-        CASE WHEN regexp_full_match(t_do, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(TRY_CAST(t_do AS DECIMAL(38,0)) AS BIGINT) END AS n_do,
-        CASE WHEN regexp_full_match(t_payment, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(TRY_CAST(t_payment AS DECIMAL(38,0)) AS BIGINT) END AS n_payment,
-        CASE WHEN regexp_full_match(t_fare, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_fare AS DECIMAL(12,2)) END AS n_fare,
-        CASE WHEN regexp_full_match(t_extra, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_extra AS DECIMAL(12,2)) END AS n_extra,
-        CASE WHEN regexp_full_match(t_mta, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_mta AS DECIMAL(12,2)) END AS n_mta,
-        CASE WHEN regexp_full_match(t_tip, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_tip AS DECIMAL(12,2)) END AS n_tip,
-        CASE WHEN regexp_full_match(t_tolls, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_tolls AS DECIMAL(12,2)) END AS n_tolls,
-        CASE WHEN regexp_full_match(t_improvement, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_improvement AS DECIMAL(12,2)) END AS n_improvement,
-        CASE WHEN regexp_full_match(t_total, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_total AS DECIMAL(12,2)) END AS n_total,
-        CASE WHEN regexp_full_match(t_congestion, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_congestion AS DECIMAL(12,2)) END AS n_congestion,
-        CASE WHEN regexp_full_match(t_airport, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_airport AS DECIMAL(12,2)) END AS n_airport,
-        CASE WHEN regexp_full_match(t_cbd, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_cbd AS DECIMAL(12,2)) END AS n_cbd
+        CASE WHEN regexp_full_match(t_vendor, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(TRY_CAST(t_vendor AS DECIMAL(38,0)) AS BIGINT) END AS n_vendor,
+        CASE WHEN regexp_full_match(t_passengers, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(TRY_CAST(t_passengers AS DECIMAL(38,0)) AS BIGINT) END AS n_passengers,
+        CASE WHEN regexp_full_match(t_distance, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_distance AS DECIMAL(12,2)) END AS n_distance,
+        CASE WHEN regexp_full_match(t_rate, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(TRY_CAST(t_rate AS DECIMAL(38,0)) AS BIGINT) END AS n_rate,
+        CASE WHEN regexp_full_match(t_pu, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(TRY_CAST(t_pu AS DECIMAL(38,0)) AS BIGINT) END AS n_pu,
+        CASE WHEN regexp_full_match(t_do, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(TRY_CAST(t_do AS DECIMAL(38,0)) AS BIGINT) END AS n_do,
+        CASE WHEN regexp_full_match(t_payment, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(TRY_CAST(t_payment AS DECIMAL(38,0)) AS BIGINT) END AS n_payment,
+        CASE WHEN regexp_full_match(t_fare, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_fare AS DECIMAL(12,2)) END AS n_fare,
+        CASE WHEN regexp_full_match(t_extra, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_extra AS DECIMAL(12,2)) END AS n_extra,
+        CASE WHEN regexp_full_match(t_mta, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_mta AS DECIMAL(12,2)) END AS n_mta,
+        CASE WHEN regexp_full_match(t_tip, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_tip AS DECIMAL(12,2)) END AS n_tip,
+        CASE WHEN regexp_full_match(t_tolls, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_tolls AS DECIMAL(12,2)) END AS n_tolls,
+        CASE WHEN regexp_full_match(t_improvement, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_improvement AS DECIMAL(12,2)) END AS n_improvement,
+        CASE WHEN regexp_full_match(t_total, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_total AS DECIMAL(12,2)) END AS n_total,
+        CASE WHEN regexp_full_match(t_congestion, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_congestion AS DECIMAL(12,2)) END AS n_congestion,
+        CASE WHEN regexp_full_match(t_airport, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_airport AS DECIMAL(12,2)) END AS n_airport,
+        CASE WHEN regexp_full_match(t_cbd, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t_cbd AS DECIMAL(12,2)) END AS n_cbd
     FROM raw
 ),
 epochs AS (
@@ -63,7 +63,7 @@ epochs AS (
         CASE
             WHEN regexp_full_match(t_pickup, '[0-9]+') OR y_pickup IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN
                 CASE
-                    WHEN abs(round(TRY_CAST(t_pickup AS DOUBLE))) >= 1e17 THEN floor(TRY_CAST(t_pickup AS HUGEINT) / 1000)
+                    WHEN abs(round(TRY_CAST(t_pickup AS DOUBLE))) >= 1e17 THEN TRY_CAST(t_pickup AS HUGEINT) // 1000
                     WHEN abs(round(TRY_CAST(t_pickup AS DOUBLE))) >= 1e14 THEN TRY_CAST(t_pickup AS HUGEINT)
                     WHEN abs(round(TRY_CAST(t_pickup AS DOUBLE))) >= 1e11 THEN TRY_CAST(t_pickup AS HUGEINT) * 1000
                     ELSE TRY_CAST(t_pickup AS HUGEINT) * 1000000
@@ -74,7 +74,7 @@ epochs AS (
         CASE
             WHEN regexp_full_match(t_dropoff, '[0-9]+') OR y_dropoff IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN
                 CASE
-                    WHEN abs(round(TRY_CAST(t_dropoff AS DOUBLE))) >= 1e17 THEN floor(TRY_CAST(t_dropoff AS HUGEINT) / 1000)
+                    WHEN abs(round(TRY_CAST(t_dropoff AS DOUBLE))) >= 1e17 THEN TRY_CAST(t_dropoff AS HUGEINT) // 1000
                     WHEN abs(round(TRY_CAST(t_dropoff AS DOUBLE))) >= 1e14 THEN TRY_CAST(t_dropoff AS HUGEINT)
                     WHEN abs(round(TRY_CAST(t_dropoff AS DOUBLE))) >= 1e11 THEN TRY_CAST(t_dropoff AS HUGEINT) * 1000
                     ELSE TRY_CAST(t_dropoff AS HUGEINT) * 1000000
@@ -172,7 +172,7 @@ rejected AS (
 ),
 zone_lines AS (
     SELECT line_number, source_file, fetched_at AS loaded_at,
-           regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f
+           regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
     FROM zone_csv_lines
     WHERE fetched_at = (SELECT max(fetched_at) FROM zone_csv_lines) AND line_number > 1
 ),

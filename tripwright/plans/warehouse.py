@@ -181,10 +181,11 @@ FACT_DDL = (
 )
 
 CODE_COLUMNS = ["code_set", "code", "name", "description"]
+CODE_SETS = ("vendor", "payment_type", "rate_code")
 
 
 def validate_code_lists(codes: DataFrame) -> DataFrame:
-    """The code lists typed as declared; fails on a non-integer code or a repeated (set, code)."""
+    """The code lists typed as declared; fails on an unknown set, a non-integer code or a repeated (set, code)."""
     typed = codes.select(
         F.col("code_set").cast("string").alias("code_set"),
         F.col("code").alias("__raw_code"),
@@ -196,7 +197,7 @@ def validate_code_lists(codes: DataFrame) -> DataFrame:
         typed.groupBy("code_set", "code")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("code").isNull() | F.col("code_set").isNull()).alias("bad"),
+            F.count_if(F.col("code").isNull() | F.col("code_set").isNull() | ~F.col("code_set").isin(*CODE_SETS)).alias("bad"),
         )
         .where((F.col("n") > 1) | (F.col("bad") > 0))
         .limit(1)
@@ -206,7 +207,7 @@ def validate_code_lists(codes: DataFrame) -> DataFrame:
         p = problems[0]
         raise ValueError(
             f"malformed code list row: code_set={p['code_set']!r} code={p['code']!r} "
-            f"(rows={p['n']}, unparsable={p['bad']})"
+            f"(rows={p['n']}, unparsable or unknown={p['bad']})"
         )
     return typed.select("code_set", "code", "name", "description")
 
@@ -270,12 +271,12 @@ class WarehouseStore:
     def load_code_lists(self, codes: DataFrame) -> DataFrame:
         """Validate and write the vendor, payment type and rate code tables; returns all codes."""
         typed = validate_code_lists(codes)
-        for code_set in ("vendor", "payment_type", "rate_code"):
+        for code_set in CODE_SETS:
             replace_table(typed.where(F.col("code_set") == code_set), self.path(f"silver/codes/{code_set}"))
         return self.codes()
 
     def codes(self) -> DataFrame:
-        parts = [self.table(f"silver/codes/{s}").select(*CODE_COLUMNS) for s in ("vendor", "payment_type", "rate_code")]
+        parts = [self.table(f"silver/codes/{s}").select(*CODE_COLUMNS) for s in CODE_SETS]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     # ---- Silver -------------------------------------------------------------------------------
@@ -297,18 +298,18 @@ class WarehouseStore:
         return self.table("silver/zones")
 
     # ---- Gold ---------------------------------------------------------------------------------
-    def build_dimensions(self) -> None:
-        codes = self.codes()
+    def build_dimensions(self, *names: str) -> None:
+        """Build the named dimensions (default: all six), each from its own source only."""
         dims = {
-            "dim_date": gold.dim_date(self.spark, self.calendar_start, self.calendar_end),
-            "dim_time": gold.dim_time(self.spark),
-            "dim_zone": gold.dim_zone(self.table("silver/zones")),
-            "dim_vendor": gold.dim_vendor(codes),
-            "dim_payment_type": gold.dim_payment_type(codes),
-            "dim_rate_code": gold.dim_rate_code(codes),
+            "dim_date": lambda: gold.dim_date(self.spark, self.calendar_start, self.calendar_end),
+            "dim_time": lambda: gold.dim_time(self.spark),
+            "dim_zone": lambda: gold.dim_zone(self.table("silver/zones")),
+            "dim_vendor": lambda: gold.dim_vendor(self.codes()),
+            "dim_payment_type": lambda: gold.dim_payment_type(self.codes()),
+            "dim_rate_code": lambda: gold.dim_rate_code(self.codes()),
         }
-        for name, df in dims.items():
-            replace_table(df.coalesce(1), self.path(f"gold/{name}"))
+        for name in names or dims:
+            replace_table(dims[name]().coalesce(1), self.path(f"gold/{name}"))
 
     def dim(self, name: str) -> DataFrame:
         return self.table(f"gold/{name}")
@@ -319,13 +320,13 @@ class WarehouseStore:
         _replace_partitioned(fact, self.path("gold/fact_trips"))
 
     # ---- incremental builds -------------------------------------------------------------------
-    def _incremental(self, name: str, target: DataFrame, upstream: DataFrame, derive, key: str, when_matched: str):
+    def _incremental(self, name: str, target: DataFrame, upstream: DataFrame, derive, key: str, when_matched: str, layout):
         """Shared incremental step: read the target's mark, take upstream rows loaded at or after
         it (all rows on a first run), derive the batch and merge it by ``key``."""
         exists = self.exists(name)
         batch = incremental_filter(upstream, mark_value(target)) if exists else upstream
         months = merge_into_table(
-            target, derive(batch), self.path(name), key, when_matched, target_exists=exists
+            target, derive(batch), self.path(name), key, when_matched, target_exists=exists, layout=layout
         )
         if months:
             self._written.add(name)
@@ -337,9 +338,10 @@ class WarehouseStore:
             "silver/trips",
             self.silver_trips(),
             self.bronze(),
-            lambda b: silver.day_clustered(silver.silver_trips(staged_trips(b))),
+            lambda b: silver.silver_trips(staged_trips(b)),
             "trip_id",
             "ignore",
+            silver.day_clustered,
         )
 
     def incremental_rejected(self) -> list[str]:
@@ -348,9 +350,10 @@ class WarehouseStore:
             "silver/rejected",
             self.rejected_trips(),
             self.bronze(),
-            lambda b: silver.audit_clustered(silver.rejected_trips(staged_trips(b))),
+            lambda b: silver.rejected_trips(staged_trips(b)),
             "source_record_id",
             "update",
+            silver.audit_clustered,
         )
 
     def incremental_fact(self) -> list[str]:
@@ -360,9 +363,10 @@ class WarehouseStore:
             "gold/fact_trips",
             self.fact_trips(),
             self.silver_trips(),
-            lambda b: silver.day_clustered(gold.fact_trips(b, codes)),
+            lambda b: gold.fact_trips(b, codes),
             "trip_id",
             "update",
+            silver.day_clustered,
         )
 
     # ---- tests --------------------------------------------------------------------------------

@@ -97,8 +97,8 @@ def current_zone_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("fetched_at") == latest)
 
 
-# One CSV field: a double-quoted field ("" stands for one quote) or unquoted text up to a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted field ("" stands for one quote) or unquoted text.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line: Column, count: int) -> list[Column]:
@@ -107,7 +107,7 @@ def csv_fields(line: Column, count: int) -> list[Column]:
     Quoted fields are unquoted and keep their spaces; an empty unquoted field is null and a quoted
     empty field is the empty string. Missing trailing fields are null.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
     out = []
     for i in range(count):
         f = F.get(raw, i)
