@@ -8,8 +8,8 @@ the JVM method size limit for generated code.
 
 ``fence`` re-emits the rows through a one-element ``inline`` generator. Filters on the fenced
 columns stay above it, the columns are computed exactly once per row, and everything remains
-JVM-side and codegen-compiled. Filters on columns that pass through unchanged are still pushed
-down, since they reference the generator's input.
+JVM-side and codegen-compiled. No filter crosses the fence, also none on columns that pass through
+unchanged, so rows that are not needed must be filtered out before it.
 """
 
 from __future__ import annotations

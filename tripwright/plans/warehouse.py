@@ -281,16 +281,16 @@ class WarehouseStore:
 
     # ---- Silver -------------------------------------------------------------------------------
     def _staged_frozen(self, bronze: DataFrame) -> DataFrame:
-        """Staged rows of a Bronze batch, checkpointed once for its two consumers."""
+        """Staged rows of a Bronze batch, checkpointed once so that several builds can share them."""
         ensure_checkpoint_dir(self.spark)
         return staged_trips(bronze).checkpoint(eager=True)
 
     def build_silver_full(self, staged: DataFrame | None = None) -> None:
-        staged = staged if staged is not None else self._staged_frozen(self.bronze())
+        staged = staged if staged is not None else staged_trips(self.bronze())
         _replace_partitioned(silver.day_clustered(silver.silver_trips(staged)), self.path("silver/trips"))
 
     def build_rejected_full(self, staged: DataFrame | None = None) -> None:
-        staged = staged if staged is not None else self._staged_frozen(self.bronze())
+        staged = staged if staged is not None else staged_trips(self.bronze())
         _replace_partitioned(silver.audit_clustered(silver.rejected_trips(staged)), self.path("silver/rejected"))
 
     def build_silver_zones(self) -> DataFrame:
