@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How the published rank files expect a text to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encodings of words kept by each Python worker.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 #: Bytes of the longest piece whose prefixes are kept.
 LONGEST_CACHED = 64
 

@@ -28,8 +28,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     Null lengths are left out and an empty table gives an empty histogram. Running sums go first over
     blocks of lengths and then within each block, so no task sees all lengths.
     """
-    counts = lengths.toDF("n_tokens").where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counts = lengths.toDF("n_tokens").groupBy("n_tokens").agg(F.count("*").alias("documents"))
     counts = frozen(counts.select(F.col("n_tokens").cast("long").alias("n_tokens"), "documents", F.floor(F.col("n_tokens") / BLOCK).alias("block")))
+    # Only after the checkpoint: a filter moved below the count would compute the lengths twice.
+    counts = counts.where("n_tokens is not null")
     tokens = F.col("n_tokens") * F.col("documents")
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
     above = Window.orderBy(F.desc("block"))
