@@ -23,7 +23,7 @@ def earliest_per_position(rows: DataFrame, position: list[str], time_column: str
     """One row per physical position, from its earliest delivery.
 
     Rows equal in position and time are exact copies, so a grouped minimum of
-    ``struct(time, payload...)`` picks the earliest copy. This is a hash aggregate with a map-side
+    ``struct(time, payload...)`` picks the earliest copy. The aggregate sorts, and has a map-side
     partial step, so repeats are collapsed before the shuffle.
     """
     payload = [c for c in rows.columns if c not in position and c != time_column]
