@@ -69,6 +69,20 @@ def bronze_trip_load(
     return store.load_bronze(inputs.trip_files, start_month, end_month)
 
 
+def monthly_file_load(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """Load monthly trip files with typed columns (``yyyy-MM/*.parquet``) into Bronze; returns its rows with
+    their trip_id.
+    """
+    loaded = bronze_plan.load_monthly_files(spark, landing_folder, _store(spark, "monthly-files").path("bronze/trips"))
+    ids = staging.trip_identity(loaded).drop("source_record_id")
+    return loaded.join(ids, ["source_file", "file_row_number"]).select(*BRONZE_COLUMNS, "trip_id")
+
+
+def reissued_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each reissued file changes against its first delivery, to decide whether to correct its month."""
+    return profiles.reissued_file_changes(read_table(spark, tables_dir, "trip_files"))
+
+
 def rows_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows per source month, in month order, after loading the full range."""
     return bronze_plan.rows_per_month(bronze_trip_load(spark, tables_dir))
@@ -584,6 +598,16 @@ def weekend_vs_weekday_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.weekend_vs_weekday_summary(w.fact, w.dim_date)
 
 
+def charge_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and vendor, trips whose charges do not add up to their total, and the money unexplained."""
+    return reports.charge_reconciliation(_warehouse(spark, tables_dir).fact)
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at one moment of each day, and when, to size the fleet."""
+    return reports.peak_trips_under_way(_warehouse(spark, tables_dir).silver)
+
+
 # ---- sketches and models ------------------------------------------------------------------------
 
 

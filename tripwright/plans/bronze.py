@@ -19,7 +19,8 @@ from tripwright.config import BRONZE_COLUMNS, DEFAULT_END_MONTH, DEFAULT_START_M
 from tripwright.operators.dedup import earliest_per_position
 from tripwright.operators.incremental import anti_join_new_rows
 from tripwright.sources.landing import file_month, month_range, scan_month_range
-from tripwright.sources.tables import PARTITION_COLUMN, append_partitioned, read_or_empty
+from tripwright.sources.monthly_files import monthly_file_rows
+from tripwright.sources.tables import PARTITION_COLUMN, append_partitioned, read_or_empty, table_exists
 
 POSITION = ["source_file", "file_row_number"]
 
@@ -88,6 +89,25 @@ def load_bronze(
     return read_bronze(spark, bronze_path)
 
 
+def load_monthly_files(
+    spark: SparkSession,
+    folder: str,
+    bronze_path: str,
+    start: str = DEFAULT_START_MONTH,
+    end: str = DEFAULT_END_MONTH,
+) -> DataFrame:
+    """Load the typed Parquet files of a month range into Bronze, one append per month; returns Bronze.
+
+    Months without files are passed over. All rows of a run carry the same load time, and a second run
+    over the same files appends nothing.
+    """
+    loaded_at = str(spark.sql("SELECT localtimestamp()").first()[0])
+    for month in month_range(start, end):
+        if table_exists(spark, f"{folder.rstrip('/')}/{month}"):
+            append_new_positions(spark, monthly_file_rows(spark, folder, month, loaded_at), bronze_path, [month])
+    return read_bronze(spark, bronze_path)
+
+
 def delivery_times(landed: DataFrame) -> list:
     """Distinct delivery times in order (one per landed delivery; bounded by the load calendar)."""
     return [r[0] for r in landed.select("delivered_at").distinct().orderBy("delivered_at").collect()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.config import SUM_TYPE
+from tripwright.config import SUM_TYPE, ZERO_DEFAULT_CHARGES
 from tripwright.operators.lookup import bounded_broadcast
 
 
@@ -257,3 +257,59 @@ def unknown_code_members(fact: DataFrame, silver: DataFrame) -> DataFrame:
         .groupBy("source_month", "code_role", "source_code")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
+
+
+def charge_reconciliation(fact: DataFrame) -> DataFrame:
+    """Per month and vendor, trips whose charges do not add up to their total, and the money unexplained.
+
+    ``excess_amount`` is what totals hold beyond the charges, ``shortfall_amount`` what they lack.
+    """
+    difference = F.col("total_amount") - F.col("fare_amount")
+    for charge in ZERO_DEFAULT_CHARGES:
+        difference = difference - F.col(charge)
+
+    def total(amount: F.Column) -> F.Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(SUM_TYPE)
+
+    d = F.col("difference")
+    return fact.select("source_month", "vendor_id", difference.alias("difference")).groupBy("source_month", "vendor_id").agg(
+        _trips(),
+        F.count_if(d != 0).alias("unbalanced_trips"),
+        total(F.when(d > 0, d)).alias("excess_amount"),
+        total(F.when(d < 0, -d)).alias("shortfall_amount"),
+    )
+
+
+def peak_trips_under_way(trips: DataFrame) -> DataFrame:
+    """The most trips under way at one moment of each day, and the first moment with that many.
+
+    A trip counts from its pickup until just before its dropoff, on each day it touches. Starts and ends
+    are summed by moment, then by minute. The running count adds the minutes before to the moments
+    within, so that no task sorts a whole day's trips.
+    """
+    last_day = F.to_date(F.col("dropoff_datetime") - F.expr("INTERVAL '0.000001' SECOND"))
+    days = trips.select(
+        "pickup_datetime", "dropoff_datetime", F.explode(F.sequence(F.to_date("pickup_datetime"), last_day)).alias("trip_date")
+    )
+    start = F.greatest("pickup_datetime", F.col("trip_date").cast("timestamp_ntz"))
+    steps = F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("step")),
+        F.struct(F.when(F.to_date("dropoff_datetime") == F.col("trip_date"), F.col("dropoff_datetime")).alias("at"), F.lit(-1).alias("step")),
+    )
+    moments = (
+        days.select("trip_date", F.inline(steps))
+        .where("at is not null")
+        .groupBy("trip_date", "at")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("minute", F.hour("at") * 60 + F.minute("at"))
+    )
+    minutes = moments.groupBy("trip_date", "minute").agg(F.sum("step").alias("net"))
+    earlier = F.sum("net").over(Window.partitionBy("trip_date").orderBy("minute")) - F.col("net")
+    within = F.sum("step").over(Window.partitionBy("trip_date", "minute").orderBy("at"))
+    counted = moments.withColumn("within", within).join(
+        minutes.select("trip_date", "minute", earlier.alias("earlier")), ["trip_date", "minute"]
+    )
+    best = F.min(F.struct((-(F.col("earlier") + F.col("within"))).alias("fewest"), "at")).alias("best")
+    return counted.groupBy("trip_date").agg(best).select(
+        "trip_date", (-F.col("best.fewest")).alias("peak_trips"), F.col("best.at").alias("peak_at")
+    )
