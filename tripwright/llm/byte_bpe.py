@@ -242,6 +242,23 @@ class Tokenizer:
 
         return data(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """(ids, decoded) of a text in one pass; a plan with both functions above would encode twice."""
+        ranks = self.ranks
+
+        @F.pandas_udf("ids binary, decoded binary")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            bpe = parsed(ranks.value)
+            ids = [bpe.encode(t or "") for t in texts]
+            return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
+
+        return both(text)
+
+
+def token_count(ids: Column) -> Column:
+    """How many tokens packed ids hold."""
+    return F.floor(F.octet_length(ids) / 4)
+
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """Path of a rank file in ``folder``, which defaults to the environment variable TOKENIZER_DIR."""
@@ -255,5 +272,5 @@ def encoded_documents(docs: DataFrame, path: str, *, key: str = "doc_id", text:
     columns are not read. Texts of any length are encoded whole.
     """
     tokenizer = Tokenizer(docs.sparkSession, path)
-    out = docs.select(docs[f"`{key}`"].alias("id"), tokenizer.encode(docs[f"`{text}`"]).alias("ids"))
-    return out.select("id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), tokenizer.decode(F.col("ids")).alias("decoded"))
+    out = docs.select(docs[f"`{key}`"].alias("id"), tokenizer.round_trip(docs[f"`{text}`"]).alias("both"))
+    return out.select("id", "both.ids", token_count(F.col("both.ids")).alias("n_tokens"), "both.decoded")

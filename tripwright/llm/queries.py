@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm.byte_bpe import encoded_documents, rank_file
+from tripwright.llm.byte_bpe import Tokenizer, encoded_documents, rank_file, token_count
 from tripwright.llm.length_histogram import length_histogram
 from tripwright.llm.mixing import mixed, source_rates
 from tripwright.llm.ordinal_quality import fit_ratings
@@ -87,8 +87,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many documents have each encoded length, with the totals for every context limit."""
-    encoded = encoded_documents(table(spark, tables_dir, "documents"), rank_file())
-    return length_histogram(encoded.select("n_tokens"))
+    ids = Tokenizer(spark, rank_file()).encode(F.col("text"))
+    return length_histogram(table(spark, tables_dir, "documents").select(token_count(ids).alias("n_tokens")))
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
