@@ -30,6 +30,12 @@ def test_month_range_is_pushed_to_the_scan(spark, tiny_dir):
     assert "LessThan(source_file,2025-05)" in plan
 
 
+def test_month_counts_read_no_record_text(spark, tiny_dir):
+    w = TripWarehouse.from_tables(spark, tiny_dir)
+    scans = [line for line in _executed(bronze_plan.rows_per_month(w.bronze)).split("\n") if "FileScan parquet" in line]
+    assert scans and all("record" not in s for s in scans)
+
+
 def test_staging_parses_each_record_once(spark, tiny_dir):
     w = TripWarehouse.from_tables(spark, tiny_dir)
     plan = _optimized(w.staged.where(F.col("dq_issue").isNull()))

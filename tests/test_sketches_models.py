@@ -73,6 +73,29 @@ def test_fare_model_halves_constant_error(spark, data_root):
     assert row.model <= 0.5 * row.constant
 
 
+def test_demand_forecast_beats_the_flat_mean(spark, data_root):
+    w = _warehouse(spark, data_root)
+    boroughs = w.dim_zone.select(F.col("location_id").alias("pickup_location_id"), "borough")
+    trips = w.fact.join(boroughs, "pickup_location_id").withColumn("hour_start", F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz"))
+    flat = trips.where("source_month < '2026-01'").groupBy("borough").agg((F.count("*") / 8760).alias("flat"))
+    actual = trips.groupBy("borough", "hour_start").agg(F.count("*").alias("n"))
+    forecast = models.hourly_demand(w.fact, w.dim_zone)
+    rows = forecast.join(actual, ["borough", "hour_start"], "left").join(flat, "borough").na.fill(0, ["n"])
+    error = rows.agg(
+        F.sum((F.col("predicted_trips") - F.col("n")) ** 2).alias("model"),
+        F.sum((F.col("flat") - F.col("n")) ** 2).alias("flat"),
+        F.count("*").alias("hours"),
+        F.min("predicted_trips").alias("least"),
+    ).first()
+    assert error.model < error.flat and error.least >= 0
+    assert error.hours == 243 * 24 * flat.count()
+
+
+def test_demand_forecast_without_training_trips_is_empty(spark, data_root):
+    w = _warehouse(spark, data_root, "sf0.001")
+    assert models.hourly_demand(w.fact.where("source_month >= '2026-01'"), w.dim_zone).count() == 0
+
+
 def test_anomaly_model_flags_a_planted_fare(spark, data_root):
     w = _warehouse(spark, data_root, "sf0.001")
     fact = w.fact

@@ -8,6 +8,8 @@ runs from the landed rows to the result.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tripwright.plans.silver import day_clustered, first_load_order, read_pickup
 from tripwright.plans.quality import BuiltTables, duplicate_key_values, fact_orphans, not_null_failures
 from tripwright.plans.quality import rejection_label_violations, test_suite
 from tripwright.plans.warehouse import LandedInputs, TripWarehouse, WarehouseStore
-from tripwright.sources.landing import file_month, month_range, read_table, scan_month_range as scan_months
+from tripwright.sources.landing import month_range, read_table, scan_month_range as scan_months
 from tripwright.sources.tables import new_workspace, overwrite_partitions
 
 
@@ -105,12 +107,9 @@ def bronze_reissued_file_load(spark: SparkSession, tables_dir: str) -> DataFrame
     tagged = landed.join(first, "source_file")
     initial = tagged.where(F.col("delivered_at") == F.col("__first")).drop("__first")
     later = tagged.where(F.col("delivered_at") > F.col("__first")).drop("__first")
-    def tagged_rows(rows: DataFrame) -> DataFrame:
-        return bronze_plan.positions_of(rows.withColumn("source_month", file_month(F.col("source_file"))))
-
-    bronze_plan.append_new_positions(spark, tagged_rows(initial), path, _months(initial))
+    bronze_plan.append_new_positions(spark, bronze_plan.positions_of(initial), path, _months(initial))
     before = store.bronze().select("source_file", "file_row_number")
-    bronze_plan.append_new_positions(spark, tagged_rows(later), path, _months(later))
+    bronze_plan.append_new_positions(spark, bronze_plan.positions_of(later), path, _months(later))
     return store.bronze().join(before, ["source_file", "file_row_number"], "left_anti").select(*BRONZE_COLUMNS)
 
 
@@ -447,6 +446,29 @@ def fact_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFr
     return _replay_by_delivery(spark, tables_dir, "fact-incremental", ["silver", "fact"]).fact_trips()
 
 
+def incremental_fact_after_code_change(
+    spark: SparkSession, tables_dir: str, code_set: str = "vendor", code: int = 2, changed_at: str = "2026-03-01"
+) -> DataFrame:
+    """Replay deliveries while a code joins its list at ``changed_at``; returns the final fact.
+
+    Rows merged before keep the member -1. The first run after the change reads the last load again, so
+    that load gets the code too; a full refresh would give it to all rows.
+    """
+    inputs = LandedInputs.read(spark, tables_dir)
+    store = _store(spark, "code-change")
+    added = F.col("code_set").eqNullSafe(code_set) & F.col("code").eqNullSafe(code)
+    pending = [(datetime.min, inputs.trip_codes.where(~added)), (datetime.fromisoformat(changed_at), inputs.trip_codes)]
+
+    def after_each(delivered_at: datetime) -> None:
+        while pending and delivered_at >= pending[0][0]:
+            store.load_code_lists(pending.pop(0)[1])
+        store.incremental_silver()
+        store.incremental_fact()
+
+    bronze_plan.load_deliveries_in_order(spark, inputs.trip_files, store.path("bronze/trips"), after_each)
+    return store.fact_trips()
+
+
 def month_by_month_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load one month at a time (all its deliveries, in order), run the incremental builds, count."""
     inputs = LandedInputs.read(spark, tables_dir)
@@ -633,6 +655,12 @@ def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.fare_estimate(w.fact)
 
 
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected trips per borough and hour of January to August 2026, learned from 2025, to plan shifts."""
+    w = _warehouse(spark, tables_dir)
+    return models.hourly_demand(w.fact, w.dim_zone)
+
+
 def trip_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every trip against its route's normal fare, speed and fare per minute, flagging outliers."""
     w = _warehouse(spark, tables_dir)

@@ -45,16 +45,14 @@ def landed_rows(landed: DataFrame, start: str, end: str) -> DataFrame:
     return positions_of(scan_month_range(landed, start, end))
 
 
-def positions_of(scanned: DataFrame) -> DataFrame:
-    """Bronze rows, one per position from its earliest delivery, of month-tagged landed rows."""
-    scanned = scanned.select(
-        "source_month",
-        "source_file",
-        "file_row_number",
-        F.col("delivered_at").alias("loaded_at"),
-        F.col("record").alias("raw_record"),
-    )
-    return earliest_per_position(scanned, POSITION, "loaded_at").select(*BRONZE_COLUMNS)
+def positions_of(landed: DataFrame) -> DataFrame:
+    """Bronze rows, one per position from its earliest delivery, of landed rows.
+
+    The month comes from the file name after the grouping, so counts per month read no record text.
+    """
+    rows = landed.select(*POSITION, F.col("delivered_at").alias("loaded_at"), F.col("record").alias("raw_record"))
+    earliest = earliest_per_position(rows, POSITION, "loaded_at")
+    return earliest.withColumn("source_month", file_month(F.col("source_file"))).select(*BRONZE_COLUMNS)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -175,7 +173,7 @@ def reissued_positions(landed: DataFrame) -> DataFrame:
     Each comes from the earliest delivery carrying it. Files delivered once contribute nothing.
     """
     first_delivery = landed.groupBy("source_file").agg(F.min("delivered_at").alias("__first_delivery"))
-    rows = positions_of(landed.withColumn("source_month", file_month(F.col("source_file"))))
+    rows = positions_of(landed)
     return (
         rows.join(first_delivery, "source_file")
         .where(F.col("loaded_at") > F.col("__first_delivery"))
@@ -191,19 +189,7 @@ def corrected_month(landed: DataFrame, month: str) -> DataFrame:
     rows = scan_month_range(landed, month, month)
     latest = rows.groupBy("source_file").agg(F.max("delivered_at").alias("__latest"))
     chosen = rows.join(latest, "source_file").where(F.col("delivered_at") == F.col("__latest"))
-    return (
-        earliest_per_position(
-            chosen.select(
-                "source_month",
-                "source_file",
-                "file_row_number",
-                F.col("delivered_at").alias("loaded_at"),
-                F.col("record").alias("raw_record"),
-            ),
-            POSITION,
-            "loaded_at",
-        ).select(*BRONZE_COLUMNS)
-    )
+    return positions_of(chosen)
 
 
 def rows_per_month(bronze: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Models over the trip fact: a fare estimator and a route-level anomaly detector.
+"""Models over the trip fact: a fare estimator, a demand forecast and a route-level anomaly detector.
 
-Both train and score as distributed Spark jobs: the estimator with Spark ML gradient-boosted trees,
+All train and score as distributed Spark jobs: the estimator with Spark ML gradient-boosted trees,
 the detector with grouped robust statistics (approximate medians and median absolute deviations,
 which are mergeable sketches) joined back to the trips.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.lookup import bounded_broadcast
 from tripwright.plans.reports import with_dropoff_zone, with_pickup_zone
+from tripwright.sources.tables import computed_once
 
 FARE_FEATURES = [
     "trip_distance_miles",
@@ -47,7 +48,7 @@ def fare_features(fact: DataFrame) -> DataFrame:
 
 def fare_estimate(fact: DataFrame, split_month: str = "2026-01", max_iter: int = 40, seed: int = 7) -> DataFrame:
     """Train on trips before ``split_month``, predict the fare of trips from it on."""
-    rows = fare_features(fact)
+    rows = computed_once(fare_features(fact))
     train = rows.where(F.col("source_month") < split_month)
     score = rows.where(F.col("source_month") >= split_month)
     pipeline = Pipeline(
@@ -67,6 +68,43 @@ def fare_estimate(fact: DataFrame, split_month: str = "2026-01", max_iter: int =
     return model.transform(score).select("trip_id", F.col("prediction").cast("double").alias("predicted_fare"))
 
 
+def hourly_demand(
+    fact: DataFrame,
+    zones: DataFrame,
+    start: str = "2026-01-01",
+    end: str = "2026-09-01",
+    trained_from: str = "2025-01-01",
+    prior_trips: float = 200.0,
+) -> DataFrame:
+    """Expected trips per pickup borough and hour from ``start`` until ``end``, learned from earlier months.
+
+    A borough's mean per hour is scaled by its profile over the day and by the common profile over the
+    week. Boroughs with few trips lean on the common day profile, which counts as ``prior_trips`` trips.
+    Trips without a zone row are left out; without training trips the forecast is empty.
+    """
+    trips = with_pickup_zone(fact.where(F.col("source_month") < start[:7]), zones, ["borough"]).where("pickup_borough is not null")
+    hour, weekday = F.hour("pickup_datetime").alias("hour"), F.weekday(F.to_date("pickup_datetime")).alias("weekday")
+    counts = computed_once(trips.groupBy(F.col("pickup_borough").alias("borough"), hour, weekday).agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+
+    def summed(name: str, *keys: str) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("n").alias(name))
+
+    hours = F.expr(f"explode(sequence(timestamp_ntz'{start}', timestamp_ntz'{end}' - interval 1 hour, interval 1 hour))")
+    grid = summed("in_borough", "borough").select("borough", "in_borough", hours.alias("hour_start"))
+    grid = grid.withColumns({"hour": F.hour("hour_start"), "weekday": F.weekday(F.to_date("hour_start"))})
+    known = (
+        grid.join(summed("in_hour", "hour"), "hour", "left")
+        .join(summed("in_weekday", "weekday"), "weekday", "left")
+        .join(summed("in_both", "borough", "hour"), ["borough", "hour"], "left")
+        .na.fill(0, ["in_hour", "in_weekday", "in_both"])
+    )
+    trained_days = F.datediff(F.lit(start).cast("date"), F.lit(trained_from).cast("date"))
+    of_day = (F.col("in_both") + prior_trips * F.col("in_hour") / total) / (F.col("in_borough") + prior_trips)
+    of_week = 7 * F.col("in_weekday") / total
+    return known.select("borough", "hour_start", (F.col("in_borough") / trained_days * of_day * of_week).alias("predicted_trips"))
+
+
 # Robust z-score above which a trip is flagged, and the scale that makes MAD a standard deviation.
 ANOMALY_THRESHOLD = 6.0
 MAD_SCALE = 1.4826
@@ -84,7 +122,7 @@ def trip_anomalies(fact: DataFrame, zones: DataFrame, threshold: float = ANOMALY
     df = with_dropoff_zone(with_pickup_zone(fact, zones, ["borough"]), zones, ["borough"])
     hours = F.greatest(F.col("trip_duration_minutes").cast("double") / 60.0, F.lit(1.0 / 60))
     miles = F.greatest(F.col("trip_distance_miles").cast("double"), F.lit(0.01))
-    df = df.select(
+    df = computed_once(df.select(
         "trip_id",
         "source_month",
         F.coalesce("pickup_borough", F.lit("?")).alias("pickup_borough"),
@@ -93,18 +131,18 @@ def trip_anomalies(fact: DataFrame, zones: DataFrame, threshold: float = ANOMALY
         F.log(F.col("fare_amount").cast("double") / miles).alias("fare_per_mile"),
         F.log(miles / hours).alias("speed_mph"),
         F.log(F.col("fare_amount").cast("double") / (hours * 60)).alias("fare_per_minute"),
-    )
+    ))
     group = ["pickup_borough", "dropoff_borough", "hour_band"]
     metrics = ["fare_per_mile", "speed_mph", "fare_per_minute"]
     medians = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("route_trips"),
         *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_median") for m in metrics],
     )
-    with_median = df.join(bounded_broadcast(medians), group)
+    with_median = df.join(bounded_broadcast(computed_once(medians)), group)
     mads = with_median.groupBy(*group).agg(
         *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_median")), 0.5, 1000).alias(f"{m}_mad") for m in metrics]
     )
-    scored = with_median.join(bounded_broadcast(mads), group)
+    scored = with_median.join(bounded_broadcast(computed_once(mads)), group)
     zs = [
         (F.abs(F.col(m) - F.col(f"{m}_median")) / F.greatest(F.col(f"{m}_mad") * MAD_SCALE, F.lit(1e-6))).alias(f"{m}_z")
         for m in metrics

@@ -37,7 +37,7 @@ from tripwright.plans.staging import staged_trips
 from tripwright.operators.incremental import incremental_filter, mark_value, merge_into_table
 from tripwright.plans.quality import BuiltTables, test_suite
 from tripwright.sources.landing import TRIP_CODES, TRIP_FILES, ZONE_CSV_LINES, read_table
-from tripwright.sources.tables import ensure_checkpoint_dir, read_or_empty, replace_table, table_exists
+from tripwright.sources.tables import computed_once, read_or_empty, replace_table, table_exists
 
 
 @dataclass
@@ -88,14 +88,13 @@ class TripWarehouse:
     def staged(self) -> DataFrame:
         """Staged rows; with ``materialize`` they are checkpointed once for their many consumers."""
         staged = staged_trips(self.bronze)
-        if self.materialize:
-            ensure_checkpoint_dir(self.spark)
-            staged = staged.checkpoint(eager=True)
-        return staged
+        return computed_once(staged) if self.materialize else staged
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver.silver_trips(self.staged)
+        """Silver trips; with ``materialize`` they are deduplicated once for their many consumers."""
+        trips = silver.silver_trips(self.staged)
+        return computed_once(trips) if self.materialize else trips
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -282,8 +281,7 @@ class WarehouseStore:
     # ---- Silver -------------------------------------------------------------------------------
     def _staged_frozen(self, bronze: DataFrame) -> DataFrame:
         """Staged rows of a Bronze batch, checkpointed once so that several builds can share them."""
-        ensure_checkpoint_dir(self.spark)
-        return staged_trips(bronze).checkpoint(eager=True)
+        return computed_once(staged_trips(bronze))
 
     def build_silver_full(self, staged: DataFrame | None = None) -> None:
         staged = staged if staged is not None else staged_trips(self.bronze())

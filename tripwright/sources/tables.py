@@ -48,6 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now into the shared checkpoint folder, for plans that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for the tables of one run."""
     return f"{checkpoint_root(spark)}/tripwright/{name}-{uuid.uuid4().hex[:12]}"
