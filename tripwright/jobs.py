@@ -504,12 +504,11 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", spl
     """Merge the trips loaded from ``split_at`` on into the Silver table built from earlier loads."""
     store = _built_store(spark, tables_dir, "upsert")
     split = F.lit(split_at).cast("timestamp_ntz")
-    staged_rows = staging.staged_trips(store.bronze())
-    target_rows = silver.silver_trips(staged_rows.where(F.col("loaded_at") < split))
+    bronze = store.bronze()
+    target_rows = silver.silver_trips(staging.staged_trips(bronze.where(F.col("loaded_at") < split)))
     target_rows.write.mode("overwrite").partitionBy("source_month").parquet(store.path("silver/trips"))
-    batch = keep_first(
-        staged_rows.where((F.col("loaded_at") >= split) & F.col("dq_issue").isNull()), ["trip_id"], first_load_order()
-    ).select(*STAGED_COLUMNS)
+    later = staging.staged_trips(bronze.where(F.col("loaded_at") >= split)).where(F.col("dq_issue").isNull())
+    batch = keep_first(later, ["trip_id"], first_load_order()).select(*STAGED_COLUMNS)
     merge_into_table(store.silver_trips(), batch, store.path("silver/trips"), "trip_id", mode, layout=day_clustered)
     return store.silver_trips()
 
