@@ -73,6 +73,15 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept_documents(docs.limit(0)).count() == 0
 
 
+def test_a_third_of_copied_junk_does_not_pass_for_the_norm(spark):
+    rng = random.Random(10)
+    good = [prose(rng, rng.randint(60, 400)) for _ in range(300)]
+    junk = [w + "###" for w in prose(rng, 100).split()]  # deliberately corrupted
+    near = [" ".join(junk[: 100 - i]) for i in range(40)]
+    ids = {r.doc_id for r in kept_documents(table(spark, good + near + [" ".join(junk)] * 110)).collect()}
+    assert max(ids) < 300 and len(ids) >= 297
+
+
 def test_fingerprints_link_within_two_bits(spark, odd_texts):
     rng = random.Random(2)
     base = [prose(rng, 300) for _ in range(30)]

@@ -6,9 +6,10 @@ of each pool gives a centre and a spread that bad documents cannot distort, and
 the centre by Mahalanobis distance are rejected.
 
 The determinant is minimised by concentration steps: estimate the centre and covariance from the
-current subset, keep the documents nearest to it, repeat. One step is one grouped aggregation for
-the estimates and one for the distance quantile; both combine partially before they shuffle, so a
-pool that holds most of the corpus is no single task's work.
+current subset, keep the documents nearest to it, repeat. The first subset lies around the medians, and
+documents with equal statistics count once, so that many copies of a bad text do not pass for the norm.
+One step is one grouped aggregation for the estimates and one for the distance quantile; both combine
+partially before they shuffle, so a pool that holds most of the corpus is no single task's work.
 """
 
 from __future__ import annotations
@@ -157,9 +158,31 @@ def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, square.alias("distance"))
 
 
+def median_start(rows: DataFrame) -> DataFrame:
+    """Per pool, the medians and the spreads by median absolute deviation, in the form of :func:`whitening`."""
+    p, floors = len(FEATURES), list(FEATURES.values())
+
+    def median(x: Column) -> Column:
+        return F.percentile_approx(x, 0.5, 10_000)
+
+    centres = rows.groupBy("pool").agg(*[median(F.get("x", F.lit(i))).alias(f"m{i}") for i in range(p)])
+    centred = rows.join(bounded_broadcast(frozen(centres), 100_000), "pool")
+    spreads = [1.4826 * median(F.abs(F.get("x", F.lit(i)) - F.col(f"m{i}"))) for i in range(p)]
+    return bounded_broadcast(
+        frozen(
+            centred.groupBy("pool").agg(
+                *[F.first(f"m{i}").alias(f"m{i}") for i in range(p)],
+                *[F.sqrt(spreads[i] * spreads[i] + floors[i] ** 2).alias(f"l{i}{i}") for i in range(p)],
+                *[F.first(F.lit(0.0)).alias(f"l{i}{j}") for i in range(p) for j in range(i)],
+            )
+        ),
+        100_000,
+    )
+
+
 def pool_estimates(rows: DataFrame, share: float, steps: int) -> DataFrame:
     """Minimum-covariance-determinant centre and spread of each pool of ``rows`` (pool, x)."""
-    estimates = whitening(rows, F.lit(True), 1.0)
+    estimates = median_start(rows)
     for _ in range(steps):
         near = with_distance(rows, estimates)
         bound = frozen(near.groupBy("pool").agg(F.percentile_approx("distance", share, 10_000).alias("bound")))
@@ -174,7 +197,7 @@ def judged_documents(
     text: str = "text",
     pools: Sequence[str] = ("lang", "source"),
     min_pool: int = 200,
-    share: float = 0.75,
+    share: float = 0.6,
     steps: int = 4,
     tail: float = 1e-7,
 ) -> DataFrame:
@@ -183,9 +206,9 @@ def judged_documents(
     Returns ``document`` (a struct of the columns in ``carry``, default all), ``statistics``,
     ``base_failed`` (under 50 words, or over half of the words in repeated three-word windows),
     ``distance`` (squared Mahalanobis distance) and ``kept``. A pool with fewer than ``min_pool``
-    documents joins the rest of its language, and where that is small too, the rest of the corpus.
-    ``share`` is the part of a pool taken as sound, ``tail`` the part of a normal population that may
-    be rejected.
+    different documents joins the rest of its language, and where that is small too, the rest of the
+    corpus. ``share`` is the part of a pool taken as sound, so up to the rest of it may be bad; ``tail``
+    is the part of a normal population that may be rejected.
 
     Null and empty texts have no words and fail the base rule, null languages and sources are values
     of their own, repeated rows are judged alike, and an empty table gives an empty result.
@@ -201,14 +224,14 @@ def judged_documents(
     )
     s = F.col("statistics")
     failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
-    sound = measured.where(~failed).select("keys", "x")
+    sound = frozen(measured.where(~failed).select("keys", "x").distinct())
     sizes = sound.select(F.explode(F.array_distinct("keys")).alias("pool")).groupBy("pool").count()
     large = frozen(sizes.where((F.col("count") >= min_pool) | (F.col("pool") == "{}")).select("pool"))
 
     levels = measured.select("keys").distinct().select("keys", F.posexplode("keys").alias("level", "pool"))
     chosen = levels.join(large, "pool").groupBy("keys").agg(F.min_by("pool", "level").alias("pool"))
     chosen = bounded_broadcast(frozen(chosen), 100_000)
-    estimates = pool_estimates(frozen(sound.join(chosen, "keys").select("pool", "x")), share, steps)
+    estimates = pool_estimates(frozen(sound.join(chosen, "keys").select("pool", "x").distinct()), share, steps)
     placed = measured.join(chosen, "keys", "left").select("document", "statistics", "x", F.coalesce("pool", F.lit("{}")).alias("pool"))
     cutoff = chi_square_quantile(1 - tail, len(FEATURES))
     return with_distance(placed, estimates).select(
