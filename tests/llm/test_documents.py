@@ -82,6 +82,28 @@ def test_a_third_of_copied_junk_does_not_pass_for_the_norm(spark):
     assert max(ids) < 300 and len(ids) >= 297
 
 
+def test_each_statistic_rejects_by_itself(spark):
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def words(n, size=5):
+        return ["".join(rng.choices(letters, k=rng.randint(size - 2, size + 2))) for _ in range(n)]
+
+    good = [" ".join(words(rng.randint(100, 300))) for _ in range(300)]
+    phrase = words(45)
+    odd = {  # made up, each unusual in one respect
+        "word length": " ".join(words(200, 9)),
+        "symbols": " ".join(w + "|" * (i % 4 == 0) for i, w in enumerate(words(200))),
+        "repeats": " ".join(phrase + words(55) + phrase + words(55)),
+        "capitals": " ".join(w.upper() if i % 3 == 0 else w for i, w in enumerate(words(200))),
+        "punctuation": " ".join(w + ",." for w in words(200)),
+    }
+    found = judged_documents(table(spark, [*good, *odd.values()])).select("document.doc_id", "base_failed", "kept").collect()
+    assert not any(r.base_failed for r in found)
+    assert [name for i, name in enumerate(odd, 300) if any(r.doc_id == i and r.kept for r in found)] == []
+    assert sum(r.kept for r in found) >= 297
+
+
 def test_fingerprints_link_within_two_bits(spark, odd_texts):
     rng = random.Random(2)
     base = [prose(rng, 300) for _ in range(30)]

@@ -29,6 +29,7 @@ MAX_REPEATED_PERCENT = 50
 
 #: Transformed statistics, and the least standard deviation taken for each. Most documents have no
 #: symbols or repeats at all, which leaves no spread to measure; these floors say what is negligible.
+#: They are small enough for each statistic to reject a document by itself, within the base rule.
 FEATURES = {"word_length": 0.06, "symbols": 0.04, "repeats": 0.12, "capitals": 0.06, "punctuation": 0.06}
 
 
@@ -199,7 +200,7 @@ def judged_documents(
     min_pool: int = 200,
     share: float = 0.6,
     steps: int = 4,
-    tail: float = 1e-7,
+    tail: float = 1e-4,
 ) -> DataFrame:
     """Every document with its statistics and a verdict.
 
