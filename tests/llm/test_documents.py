@@ -124,6 +124,14 @@ def test_fingerprints_link_within_two_bits(spark, odd_texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_do_not_replace_each_other(spark):
+    rng = random.Random(12)
+    first, other, third = (prose(rng, 200) for _ in range(3))
+    rows = [(3, first), (5, first), (5, other), (5, other), (6, third), (6, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, one_per_group(docs).collect())) == sorted([(3, first), (5, other), (6, third)])
+
+
 def test_long_chains_form_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.components import components
-from tripwright.llm.frames import frozen
+from tripwright.llm.frames import frozen, packed
 
 SEED = 42
 BITS = 64
@@ -56,9 +56,9 @@ def ball(start: int, width: int, radius: int) -> list[int]:
 
 
 def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFrame:
-    """Pairs (a, b) of ids whose fingerprints differ in 1 to ``max_bits`` bits.
+    """Pairs (x, y) of fingerprints that differ in 1 to ``max_bits`` bits.
 
-    ``prints`` has one row (fingerprint, id) for each distinct fingerprint. With r bits over m
+    ``prints`` has one row for each distinct ``fingerprint``. With r bits over m
     segments, the first r mod m + 1 segments are searched within r // m bits and the others within one
     bit less: if all of them differed by more, the total would exceed r.
     """
@@ -74,14 +74,27 @@ def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFram
         mask = F.lit(whole - (1 << BITS) if whole >> (BITS - 1) else whole)
         key = F.col("fingerprint").bitwiseAND(mask)
         flips = F.explode(F.array(*[F.lit(m) for m in ball(start, width, near)]))
-        table.append(prints.select(F.lit(s).alias("segment"), key.alias("key"), F.col("fingerprint").alias("y"), F.col("id").alias("b")))
-        flipped = prints.select(F.col("fingerprint").alias("x"), F.col("id").alias("a"), key.alias("own"), flips.alias("flip"))
-        probes.append(flipped.select(F.lit(s).alias("segment"), F.col("own").bitwiseXOR(F.col("flip")).alias("key"), "x", "a"))
+        table.append(prints.select(F.lit(s).alias("segment"), key.alias("key"), F.col("fingerprint").alias("y")))
+        flipped = prints.select(F.col("fingerprint").alias("x"), key.alias("own"), flips.alias("flip"))
+        probes.append(flipped.select(F.lit(s).alias("segment"), F.col("own").bitwiseXOR(F.col("flip")).alias("key"), "x"))
     left, right = probes[0], table[0]
     for p, t in zip(probes[1:], table[1:]):
         left, right = left.union(p), right.union(t)
     close = F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= max_bits
-    return left.join(right, ["segment", "key"]).where(close & (F.col("x") < F.col("y"))).select("a", "b")
+    return left.join(right, ["segment", "key"]).where(close & (F.col("x") < F.col("y"))).select("x", "y")
+
+
+def fingerprint_groups(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """(fingerprint, id, group) for each distinct fingerprint of ``prints`` (id, fingerprint) that has an id.
+
+    ``id`` is the smallest with that fingerprint. ``group`` is the smallest fingerprint that links reach;
+    ids do not link, so different texts may share one.
+    """
+    distinct = frozen(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")))
+    joined = components(close_pairs(distinct, max_bits, segments))
+    return distinct.join(joined, distinct["fingerprint"] == joined["node"], "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("group")
+    )
 
 
 def near_duplicates(
@@ -94,24 +107,30 @@ def near_duplicates(
     large group of copies counts as one row in the search.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Rows with a null id get a
-    fingerprint but no component. Rows that share an id share its component if their texts are alike.
+    fingerprint but no component. Rows that share an id are linked only if their texts are alike; if not,
+    two components can bear the same name.
     """
     prints = frozen(docs.select(docs[f"`{key}`"].alias("id"), fingerprint(docs[f"`{text}`"], width).alias("fingerprint")))
-    distinct = frozen(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")))
-    joined = components(close_pairs(distinct, max_bits, segments))
-    named = distinct.join(joined, distinct["id"] == joined["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component")
-    )
+    groups = frozen(fingerprint_groups(prints, max_bits, segments))
+    names = groups.groupBy("group").agg(F.min("id").alias("component"))
+    named = groups.join(names, "group").select("fingerprint", "component")
     return prints.join(named, "fingerprint", "left").select(
         "id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("component")).alias("component")
     )
 
 
-def one_per_group(docs: DataFrame, *, key: str = "doc_id", **options: object) -> DataFrame:
+def one_per_group(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 3, max_bits: int = 2, segments: int = 2
+) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat that id, one stays. Rows with a null id cannot be compared by name and stay.
+    Of rows that repeat that id within the group, one stays; different texts under one id are in groups
+    of their own and all stay. Rows with a null id cannot be compared by name and stay.
     """
-    keep = near_duplicates(docs, key=key, **options).where("id = component").select(F.col("id").alias(key)).distinct()
-    named = docs.where(F.col(f"`{key}`").isNotNull()).join(keep, key, "left_semi").dropDuplicates([key])
-    return named.unionByName(docs.where(F.col(f"`{key}`").isNull()))
+    rows = docs.select(
+        packed(docs).alias("document"), docs[f"`{key}`"].alias("id"), fingerprint(docs[f"`{text}`"], width).alias("fingerprint")
+    )
+    groups = fingerprint_groups(frozen(rows.select("id", "fingerprint")), max_bits, segments)
+    keep = frozen(groups.groupBy("group").agg(F.min(F.struct("id", "fingerprint")).alias("first")).select("first.*"))
+    named = rows.where("id is not null").join(keep, ["id", "fingerprint"], "left_semi").dropDuplicates(["id", "fingerprint"])
+    return named.select("document.*").unionByName(docs.where(docs[f"`{key}`"].isNull()))
