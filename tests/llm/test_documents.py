@@ -200,6 +200,19 @@ def test_sources_reach_their_shares(spark):
     assert mixed(docs.limit(0), source_rates(docs.limit(0))).count() == 0
 
 
+def test_documents_without_an_id_draw_each_for_itself(spark):
+    docs = table(spark, ["the same text"] * 4000).withColumn("doc_id", F.lit(None).cast("long")).withColumn("source", F.lit("s"))
+    rates = spark.createDataFrame([("s", 0.5)], "source string, rate double")
+    mix = mixed(docs, rates)
+    assert abs(mix.count() - 2000) < 250 and mix.count() == mix.count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions would be merged
+    try:
+        sizes = [r["count"] for r in mixed(docs, rates).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, odd_texts):
     rng = random.Random(7)
     texts = [*odd_texts[:6], *["copy " * 20] * 700, *[prose(rng, rng.randint(5, 60)) for _ in range(1400)]]

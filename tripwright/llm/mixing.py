@@ -2,7 +2,8 @@
 
 Each source gets a rate: how often its average document should appear so that the source fills its
 share of the mixture. Each document draws its own number of copies from a Poisson distribution with
-that mean, by inverting the distribution at a number that the hash of its id seeds. The draws need no
+that mean, by inverting the distribution at a number that the hash of its id seeds (documents without an
+id are numbered for this). The draws need no
 coordination between documents, are the same on every run and survive the loss of an executor, and
 the mixture is put in random order by a second hash.
 """
@@ -14,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.frames import frozen, packed
+from tripwright.llm.frames import frozen, packed, stored
 from tripwright.operators.lookup import bounded_broadcast
 
 
@@ -73,17 +74,21 @@ def mixed(docs: DataFrame, rates: DataFrame, *, source: str = "source", key: str
     """The mixture: each document as many times as it drew, in random order over the whole table.
 
     Adds the column ``copy`` (1, 2, ...), in place of any column of that name; None adds none. A source
-    that ``rates`` does not name is left out. Rows that repeat an id draw alike. Null ids share one
-    draw, and an empty table gives an empty mixture.
+    that ``rates`` does not name is left out. Rows that repeat an id draw alike. Rows with a null id draw
+    each for itself: they are written down once with a number, so that the result does not change when it
+    is read again, but another call may number them differently. An empty table gives an empty mixture.
     """
     tables = frozen(rates.select(F.struct("source").alias("of"), poisson_table(F.col("rate")).alias("table")))
     rows = docs.select(packed(docs).alias("document"), F.struct(docs[f"`{source}`"].alias("source")).alias("of"), docs[f"`{key}`"].alias("id"))
-    drawn = uniform(F.col("id"), F.lit(seed))
+    number = F.xxhash64(F.lit("without an id"), F.monotonically_increasing_id())
+    unnamed = stored(rows.where("id is null").withColumn("number", number), "unnamed")
+    rows = rows.where("id is not null").withColumn("number", F.lit(None).cast("long")).unionByName(unnamed)
+    drawn = uniform(F.col("id"), F.col("number"), F.lit(seed))  # a hash passes over nulls
     copies = rows.join(bounded_broadcast(tables), "of").select(
-        "document", "id", F.size(F.filter("table", lambda p: p <= drawn)).alias("copies")
+        "document", "id", "number", F.size(F.filter("table", lambda p: p <= drawn)).alias("copies")
     )
-    every = copies.select("document", "id", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))).alias("copy"))
-    order = F.xxhash64("id", "copy", F.lit(seed + 1))
+    every = copies.select("document", "id", "number", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))).alias("copy"))
+    order = F.xxhash64("id", "number", "copy", F.lit(seed + 1))
     shuffled = every.withColumn("place", order).repartition("place").sortWithinPartitions("place")
     names = [F.col("document")[c].alias(c) for c in docs.columns if c != copy]
     return shuffled.select(*names, *([F.col("copy").alias(copy)] if copy else []))
