@@ -1,5 +1,7 @@
 """Neighbour search against brute force, and URL rules and classifier on small tables."""
 
+from collections import Counter
+
 import numpy as np
 
 from tripwright.llm.prefix_forest import nearest
@@ -29,6 +31,17 @@ def test_forest_finds_most_neighbours_with_exact_scores(spark):
     assert nearest(table.limit(0), table).count() == 0
 
 
+def test_small_tables_give_every_neighbour_they_can(spark):
+    rng = np.random.default_rng(2)
+    for n in (3, 10, 50, 100):
+        vectors = rng.normal(size=(n, 16))
+        if n == 100:
+            vectors[1:4] = vectors[0]  # copies of a query
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+        found = Counter(r.query_id for r in nearest(table, table, k=5).collect())
+        assert found == {i: min(5, n - 1) for i in range(n)}
+
+
 def test_longest_rule_decides_and_the_classifier_does_the_rest(spark):
     cases = {
         "https://A.Example.org/es/1?x#y": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -3,7 +3,8 @@
 In each tree every vector has a long string of bits, one for each side of a random plane it lies on, and
 the strings are kept in sorted order. Vectors that share a prefix with the query lie together in that
 order. A query descends to its longest match in every tree, then all trees ascend together, one bit at a
-time, until the ranges hold enough candidates; these are compared by exact cosine. Prefixes get as long
+time, until the ranges hold enough candidates besides the query itself and its exact copies; these are
+compared by exact cosine. Prefixes get as long
 as the data around the query are dense, so no bucket width has to suit all of them.
 
 Vectors are dealt into blocks of bounded size. Each block has its own forest, and every query searches
@@ -13,6 +14,7 @@ every block; a task holds one block and one batch of queries.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,9 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     order = np.argsort(strings, axis=0, kind="stable")
     ordered = np.take_along_axis(strings, order, axis=0)
     enough = share * len(ids)
+    rows_of, copies_of = Counter(ids.tolist()), Counter(v.tobytes() for v in vectors)
+    own = np.array([rows_of[name] for name in query_ids.tolist()])
+    copies = np.array([copies_of[query.tobytes()] for query in queries])  # in the range of every tree
     low, high = np.zeros((len(queries), trees), dtype=np.int64), np.full((len(queries), trees), len(ids))
     open_ = np.ones(len(queries), dtype=bool)
     for length in range(BITS, 0, -1):  # ascend, all trees at once
@@ -47,7 +52,9 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         for t in range(trees):
             low[at, t] = np.searchsorted(ordered[:, t], first[at, t], side="left")
             high[at, t] = np.searchsorted(ordered[:, t], first[at, t] + (1 << (BITS - length)), side="left")
-        open_[at] = (high[at] - low[at]).sum(axis=1) < enough
+        sizes = high[at] - low[at]
+        few = sizes.sum(axis=1) - trees * copies[at] < enough
+        open_[at] = (sizes.max(axis=1) - own[at] < k) | (few & (copies[at] - own[at] < k))
     low[open_], high[open_] = 0, len(ids)
     norms, found = np.sqrt((vectors * vectors).sum(axis=1)), []
     for q, (name, query) in enumerate(zip(query_ids, queries)):
@@ -69,7 +76,8 @@ def nearest(
 
     Both tables have the columns (id, vector). A query's own id is no candidate, and ties go to the
     smaller id. ``share`` is how many candidates, counted over all trees, a query gathers for each vector
-    of a block; with more trees and a larger share fewer neighbours are missed.
+    of a block; with more trees and a larger share fewer neighbours are missed. A query gets fewer than
+    ``k`` neighbours only if there are no more.
 
     Rows with a null id, and vectors that are null, empty, zero or hold null or non-finite components, take
     no part. Vectors are compared with those of the same length only. Repeated rows count once.
