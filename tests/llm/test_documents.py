@@ -14,7 +14,7 @@ from tripwright.llm.byte_bpe import SPLIT, encoded_documents, parsed, rank_file
 from tripwright.llm.components import components
 from tripwright.llm.length_histogram import length_histogram, length_quantile, truncated_totals
 from tripwright.llm.mixing import mixed, source_rates
-from tripwright.llm.ordinal_quality import fit_ratings
+from tripwright.llm.ordinal_quality import fit_ratings, hashed_features
 from tripwright.llm.personal_data import personal_spans, redacted_documents, span_list
 from tripwright.llm.quality import judged_documents, kept_documents
 from tripwright.llm.sharding import sharded
@@ -262,6 +262,10 @@ def test_grades_hold_on_unseen_texts(spark):
     assert all((r.r.expected, r.r.tail) == (0, 0) for r in blank)
 
 
+def test_letters_count_in_texts_of_any_length():
+    assert hashed_features("word 12345 ## " * 90_000).tolist() == hashed_features("word 12345 ## " * 60_000).tolist()
+
+
 def test_digest_of_no_spans_is_that_of_empty_text(spark):
     row = personal_spans(table(spark, ["nothing here"])).select(F.sha2(span_list(F.col("spans")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()

@@ -31,7 +31,7 @@ def hashed_features(text: str | None) -> np.ndarray:
     lowered = (text or "").lower().split()
     bare = {w.strip(".,;:!?()\"'") for w in set(lowered)}
     n, chars = len(words), max(1, len(text) - text.count(" "))
-    letters = sum(map(str.isalpha, text)) if len(text) < 1 << 20 else chars
+    letters = sum(map(str.isalpha, text))
     shares = {
         "capitals": sum(w.isupper() and len(w) > 1 for w in words) / n,
         "marks": 1 - letters / chars,
