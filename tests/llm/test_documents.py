@@ -158,6 +158,20 @@ def test_personal_data_is_found_and_masked(spark, odd_texts):
     assert redacted_documents(docs.limit(0)).count() == 0
 
 
+def test_national_numbers_and_bare_keys_are_masked_by_their_context(spark):
+    # All numbers and keys are made up.
+    cases = {
+        "please call (523) 555-1055 today": "please call <PHONE> today",
+        "my phone: 523-555-1055.": "my phone: <PHONE>.",
+        "log in with the key ghp_a8Kd02mXq7Lw93ZtB5vYc1RnE6uJh4Ts0PfG now": "log in with the key <SECRET> now",
+        "on 2024-01-02 we sold 100 200 300 pieces": "on 2024-01-02 we sold 100 200 300 pieces",
+        "see the-10-best-places-to-eat-in-town for more": "see the-10-best-places-to-eat-in-town for more",
+        "call +1 (523) 555-1055 now": "call <PHONE> now",
+        "the server 188.54.39.104 is up": "the server <IP> is up",
+    }
+    assert [r.text for r in redacted_documents(table(spark, list(cases))).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_tokens_equal_the_library_and_decode_exactly(spark, odd_texts):
     rng = random.Random(3)
     texts = [*odd_texts, *["".join(rng.choices("ab c\n'st 1é.😀　", k=60)) for _ in range(300)]]

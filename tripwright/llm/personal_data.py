@@ -4,7 +4,8 @@ Broad patterns propose spans. Four labelers vote on each span or abstain: the st
 gazetteer of known values, the words before it, and its surroundings. Expectation-maximisation
 estimates from the votes alone how reliable each labeler is and how likely each combination of votes
 means personal data; a logistic regression trained on those likelihoods is the final span classifier.
-Spans that satisfy the base rules are always kept; the classifier adds others.
+Spans that satisfy the base rules are always kept; the classifier adds others. The wider patterns, for
+national phone numbers and bare keys, match much else and have a classifier of their own.
 
 Votes are computed within the row that holds the text. What training reads is the number of spans
 per combination of votes, a table whose size the number of labelers bounds, not the corpus.
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from tripwright.llm.frames import frozen, let, packed, stored
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret")
+#: Wider patterns, for phone numbers without a country code and keys without a keyword, and the kind each reports.
+WIDER = {"national": "phone", "key": "secret"}
+KINDS = (*BASE_KINDS, "secret", *WIDER)
 LABELERS = ("format", "gazetteer", "context", "surroundings")
 
 #: The possessive quantifiers and the condition at the start (a run of allowed characters, or the end
@@ -35,9 +38,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"(?i)(?<![a-z0-9])(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key)"
     r"[\"']?[\x20\t]{0,3}[:=][\x20\t]{0,3}[\"']?[A-Za-z0-9_./+~-]{8,}+",
+    "national": r"(?<![\p{L}\p{N}+])(?<![0-9][\x20./()-])(?![0-9]++(?:\.[0-9]++){3})(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-])[0-9]{2,4}(?:[\x20.-]?[0-9]{2,4}){1,3}"
+    r"(?![\p{L}\p{N}]|[\x20./-][0-9])",
+    "key": r"(?<![A-Za-z0-9_./+@=-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+(?![./@]\w)",
 }
 #: A text without this cannot hold the kind, which spares it the search.
-NEEDS = {"email": "[@]", "ip": "[0-9][.][0-9]", "phone": "[+][0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "secret": "[:=]"}
+NEEDS = {"email": "[@]", "ip": "[0-9][.][0-9]", "phone": "[+][0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "secret": "[:=]", "national": "[0-9]{2}[ )./-]", "key": "[A-Za-z0-9_-]{20}"}
 
 #: Public suffixes, address blocks, card issuer prefixes and calling codes in common use.
 GAZETTEER = {
@@ -46,6 +52,8 @@ GAZETTEER = {
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|65|35|30[0-5]|36|38)",
     "phone": r"^[+](1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
     "secret": r"(?i)^(token|secret|password|api[_-]?key|access[_-]?key)",
+    "national": r"^[(]?(0[1-9]|[2-9][0-9]{2}[) ./-]+[2-9][0-9]{2}[ .-]?[0-9]{4}$)",
+    "key": r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk[-_]|pk_|rk_|xox[abprs]-|hf_|npm_|eyJ)",
 }
 CONTEXT = {
     "email": r"(?i)(mail|contact|write to|reach)",
@@ -53,6 +61,8 @@ CONTEXT = {
     "card": r"(?i)(card|visa|credit|payment|account)",
     "phone": r"(?i)(phone|call|tel|fax|mobile)",
     "secret": r"(?i)(auth|bearer|credential|login|config)",
+    "national": r"(?i)\b(phone|call|tel|fax|mobile|cell|dial)",
+    "key": r"(?i)(\bkey|token|secret|password|auth|bearer|credential|login)",
 }
 
 
@@ -67,6 +77,10 @@ def strict(kind: str, value: Column) -> Column:
         return F.length(digits).between(9, 15)
     if kind == "secret":
         return value.rlike(r"[0-9]") & value.rlike(r"[A-Za-z0-9_./+~-]{20,}$")
+    if kind == "national":
+        return F.length(digits).between(9, 11) & value.rlike(r"^[(]|^0[1-9]|^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$")
+    if kind == "key":
+        return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("(?:[0-9]++[^0-9]++){2}[0-9]") | value.rlike(GAZETTEER["key"])
     return F.lit(True)
 
 
@@ -88,7 +102,7 @@ def proposals(text: Column, kind: str) -> Column:
             F.array(
                 vote(valid, 0),
                 vote(clean.rlike(GAZETTEER[kind]), 0),
-                vote(F.substring(gap, -40, 40).rlike(CONTEXT[kind]), None),
+                vote(F.substring(gap, -40, 40).rlike(CONTEXT[kind]), 0 if kind in WIDER else None),
                 vote(~joined, 0),
             ).alias("votes"),
         )
@@ -180,17 +194,23 @@ def personal_spans(docs: DataFrame, carry: Sequence[str] | None = None, *, text:
     found = stored(
         docs.select(packed(docs, carry).alias("document"), F.concat(*[proposals(t, k) for k in KINDS]).alias("found")), "spans"
     )
-    weights = train_classifier(found.select(F.explode("found").alias("s")).select("s.kind", "s.votes"))
+    votes = found.select(F.explode("found").alias("s")).select("s.kind", "s.votes")
+    wider = F.col("kind").isin(*WIDER)
+    narrow_weights, wider_weights = train_classifier(votes.where(~wider)), train_classifier(votes.where(wider))
 
-    def accepted(span: Column) -> Column:
-        score = F.lit(weights[-1])
+    def score(span: Column, weights: list[float]) -> Column:
+        total = F.lit(weights[-1])
         for w, x in zip(weights, indicators(span["kind"], span["votes"])):
-            score += x * w
-        return span["base"] | (score > 0)
+            total += x * w
+        return total
+
+    def accepted(span: Column) -> Column:
+        return span["base"] | (F.when(span["kind"].isin(*WIDER), score(span, wider_weights)).otherwise(score(span, narrow_weights)) > 0)
 
     def ranked(span: Column) -> Column:
         place = F.array_position(F.array(*[F.lit(k) for k in KINDS]), span["kind"])
-        return F.struct(span["start"].alias("start"), place.alias("place"), span["end"].alias("end"), span["kind"].alias("kind"), span["base"].alias("base"))
+        kind = F.coalesce(*[F.when(span["kind"] == k, F.lit(v)) for k, v in WIDER.items()], span["kind"])
+        return F.struct(span["start"].alias("start"), place.alias("place"), span["end"].alias("end"), kind.alias("kind"), span["base"].alias("base"))
 
     spans = F.sort_array(F.transform(F.filter("found", accepted), ranked))
     return found.select("document", spans.alias("spans"))
