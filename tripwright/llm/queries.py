@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.byte_bpe import Tokenizer, encoded_documents, rank_file, token_count
+from tripwright.llm.frames import frozen
 from tripwright.llm.length_histogram import length_histogram
 from tripwright.llm.mixing import mixed, source_rates
+from tripwright.llm.orchard import centroid_digest, clustered
 from tripwright.llm.ordinal_quality import fit_ratings
 from tripwright.llm.personal_data import BASE_KINDS, personal_spans, span_list
 from tripwright.llm.prefix_forest import nearest
@@ -112,3 +114,17 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = spark.createDataFrame(labelled_urls(), "url string, blocked int")
     judged = judged_urls(table(spark, tables_dir, "pages"), labelled, carry=["page_id"])
     return judged.select("document.page_id", "host", "path", "rule", "verdict")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector with 64 components, and how tight that cluster and all of them are."""
+    found, centroids = clustered(table(spark, tables_dir, "embeddings"), size=64, scale=64.0)
+    placed = frozen(found)
+    # One row for each centroid.
+    tight = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = spark.createDataFrame([(i, centroid_digest(c)) for i, c in enumerate(centroids)], "cluster long, centroid_sha256 string")
+    whole = F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))
+    clusters = tight.join(digests, "cluster").withColumn("inertia", whole)
+    return placed.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), F.col("cluster").cast("int").alias("cluster"), "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
