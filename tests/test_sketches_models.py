@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tripwright.plans import models, sketches
+from tripwright.plans import meters, models, sketches
 from tripwright.plans.warehouse import TripWarehouse
 
 
@@ -96,16 +96,35 @@ def test_demand_forecast_without_training_trips_is_empty(spark, data_root):
     assert models.hourly_demand(w.fact.where("source_month >= '2026-01'"), w.dim_zone).count() == 0
 
 
-def test_anomaly_model_flags_a_planted_fare(spark, data_root):
-    w = _warehouse(spark, data_root, "sf0.001")
-    fact = w.fact
-    # A made-up copy of one trip with a fare a hundred times too high.
-    planted = fact.limit(1).withColumn("trip_id", F.lit("planted")).withColumn(
-        "fare_amount", (F.col("fare_amount") * 100 + 500).cast("decimal(12,2)")
-    )
-    scored = models.trip_anomalies(fact.unionByName(planted), w.dim_zone)
-    assert scored.count() == fact.count() + 1
-    row = scored.where(F.col("trip_id") == "planted").first()
-    assert row.is_anomaly and row.anomaly_reason in ("fare_per_mile", "fare_per_minute")
-    share = scored.agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0]
-    assert share < 0.1
+def test_anomaly_model_flags_planted_trips(spark, data_root):
+    fact = _warehouse(spark, data_root, "sf0.001").fact
+    one = fact.where("rate_code_id = 1 and trip_distance_miles > 1 and fare_amount > 5").limit(1)
+    # Made-up copies of one trip: a fare a dollar too high, and a clock that ran five times too fast.
+    dear = one.withColumns({"trip_id": F.lit("dear"), "fare_amount": (F.col("fare_amount") + 1).cast("decimal(12,2)")})
+    slow = F.col("trip_duration_minutes") * 5
+    charged = (3 + 2.8 * F.col("trip_distance_miles") + 0.7 * slow).cast("decimal(12,2)")
+    long = one.withColumns({"trip_id": F.lit("long"), "fare_amount": charged, "trip_duration_minutes": slow.cast("decimal(18,6)")})
+    scored = meters.trip_anomalies(fact.unionByName(dear).unionByName(long))
+    assert scored.count() == fact.count() + 2
+    found = {r.trip_id: r for r in scored.where(F.col("trip_id").isin("dear", "long")).collect()}
+    assert found["dear"].is_anomaly and found["dear"].anomaly_reason == "fare"
+    assert found["long"].is_anomaly and found["long"].anomaly_reason == "pace"
+    assert scored.agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0] < 0.02
+
+
+def test_flags_on_inspected_trips_are_right_and_never_read_the_inspection(spark, data_root):
+    fact = _warehouse(spark, data_root).fact
+    inspections = spark.read.parquet(f"{data_root}/sf0.01/meter_inspections.parquet")
+    rows = meters.judged_inspections(fact, inspections).collect()
+    assert len(rows) == inspections.count() and all(r.is_flagged is not None for r in rows)
+    known = [r for r in rows if r.is_mismetered is not None]
+    caught = sum(r.is_flagged and r.is_mismetered for r in known)
+    assert caught >= 0.8 * sum(r.is_flagged for r in known) and caught >= 0.8 * sum(r.is_mismetered for r in known)
+    blind = meters.judged_inspections(fact, inspections.withColumn("inspected_fare_amount", F.lit(None).cast("double"))).collect()
+    assert {r.inspection_id: r.is_flagged for r in blind} == {r.inspection_id: r.is_flagged for r in rows}
+
+
+def test_without_valid_trips_nothing_is_flagged(spark, data_root):
+    fact = _warehouse(spark, data_root, "sf0.001").fact
+    inspections = spark.read.parquet(f"{data_root}/sf0.001/meter_inspections.parquet")
+    assert meters.judged_inspections(fact.limit(0), inspections).where("is_flagged or is_flagged is null").count() == 0

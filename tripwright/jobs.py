@@ -17,7 +17,7 @@ from tripwright.config import BRONZE_COLUMNS, DEFAULT_END_MONTH, DEFAULT_START_M
 from tripwright.operators.dedup import keep_first
 from tripwright.operators.incremental import merge_into_table
 from tripwright.plans import bronze as bronze_plan
-from tripwright.plans import models, profiles, reports, silver, sketches, staging
+from tripwright.plans import meters, models, profiles, reports, silver, sketches, staging
 from tripwright.plans.silver import day_clustered, first_load_order, read_pickup_dates
 from tripwright.plans.quality import BuiltTables, duplicate_key_values, fact_orphans, not_null_failures
 from tripwright.plans.quality import rejection_label_violations, test_suite
@@ -661,6 +661,11 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every trip against its route's normal fare, speed and fare per minute, flagging outliers."""
-    w = _warehouse(spark, tables_dir)
-    return models.trip_anomalies(w.fact, w.dim_zone)
+    """Every trip against the fare and the duration that its distance leads one to expect, flagging outliers."""
+    return meters.trip_anomalies(_warehouse(spark, tables_dir, materialize=True).fact)
+
+
+def trip_anomaly_model_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which inspected trips the anomaly model flags, beside what the inspectors found."""
+    fact = _warehouse(spark, tables_dir).fact
+    return meters.judged_inspections(fact, read_table(spark, tables_dir, "meter_inspections"))

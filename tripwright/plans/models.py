@@ -1,9 +1,4 @@
-"""Models over the trip fact: a fare estimator, a demand forecast and a route-level anomaly detector.
-
-All train and score as distributed Spark jobs: the estimator with Spark ML gradient-boosted trees,
-the detector with grouped robust statistics (approximate medians and median absolute deviations,
-which are mergeable sketches) joined back to the trips.
-"""
+"""Models over the trip fact: a fare estimator with Spark ML gradient-boosted trees, and a demand forecast."""
 
 from __future__ import annotations
 
@@ -13,8 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.operators.lookup import bounded_broadcast
-from tripwright.plans.reports import with_dropoff_zone, with_pickup_zone
+from tripwright.plans.reports import with_pickup_zone
 from tripwright.sources.tables import computed_once
 
 FARE_FEATURES = [
@@ -103,64 +97,3 @@ def hourly_demand(
     of_day = (F.col("in_both") + prior_trips * F.col("in_hour") / total) / (F.col("in_borough") + prior_trips)
     of_week = 7 * F.col("in_weekday") / total
     return known.select("borough", "hour_start", (F.col("in_borough") / trained_days * of_day * of_week).alias("predicted_trips"))
-
-
-# Robust z-score above which a trip is flagged, and the scale that makes MAD a standard deviation.
-ANOMALY_THRESHOLD = 6.0
-MAD_SCALE = 1.4826
-
-
-def trip_anomalies(fact: DataFrame, zones: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Score every trip against its route's normal fare per mile, speed and fare per minute.
-
-    A route is the pair of pickup and dropoff boroughs at a pickup hour band. Metrics are taken on
-    a log scale (ratios are right-skewed; a free trip has no fare metric). For each metric the
-    group's approximate median and median absolute deviation give a robust z-score; the trip's
-    score is the largest of its three, and trips above ``threshold`` are flagged with the metric
-    that stood out.
-    """
-    df = with_dropoff_zone(with_pickup_zone(fact, zones, ["borough"]), zones, ["borough"])
-    hours = F.greatest(F.col("trip_duration_minutes").cast("double") / 60.0, F.lit(1.0 / 60))
-    miles = F.greatest(F.col("trip_distance_miles").cast("double"), F.lit(0.01))
-    df = computed_once(df.select(
-        "trip_id",
-        "source_month",
-        F.coalesce("pickup_borough", F.lit("?")).alias("pickup_borough"),
-        F.coalesce("dropoff_borough", F.lit("?")).alias("dropoff_borough"),
-        (F.hour("pickup_datetime") / 6).cast("int").alias("hour_band"),
-        F.log(F.col("fare_amount").cast("double") / miles).alias("fare_per_mile"),
-        F.log(miles / hours).alias("speed_mph"),
-        F.log(F.col("fare_amount").cast("double") / (hours * 60)).alias("fare_per_minute"),
-    ))
-    group = ["pickup_borough", "dropoff_borough", "hour_band"]
-    metrics = ["fare_per_mile", "speed_mph", "fare_per_minute"]
-    medians = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("route_trips"),
-        *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_median") for m in metrics],
-    )
-    with_median = df.join(bounded_broadcast(computed_once(medians)), group)
-    mads = with_median.groupBy(*group).agg(
-        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_median")), 0.5, 1000).alias(f"{m}_mad") for m in metrics]
-    )
-    scored = with_median.join(bounded_broadcast(computed_once(mads)), group)
-    zs = [
-        (F.abs(F.col(m) - F.col(f"{m}_median")) / F.greatest(F.col(f"{m}_mad") * MAD_SCALE, F.lit(1e-6))).alias(f"{m}_z")
-        for m in metrics
-    ]
-    scored = scored.select("*", *zs)
-    score = F.coalesce(F.greatest(*[F.col(f"{m}_z") for m in metrics]), F.lit(0.0))
-    reason = F.when(score == F.col("fare_per_mile_z"), "fare_per_mile").when(score == F.col("speed_mph_z"), "speed_mph").otherwise(
-        "fare_per_minute"
-    )
-    return scored.select(
-        "trip_id",
-        "source_month",
-        "pickup_borough",
-        "dropoff_borough",
-        "hour_band",
-        "route_trips",
-        *metrics,
-        score.alias("anomaly_score"),
-        (score > threshold).alias("is_anomaly"),
-        F.when(score > threshold, reason).alias("anomaly_reason"),
-    )
