@@ -17,13 +17,13 @@ from tripwright.config import BRONZE_COLUMNS, DEFAULT_END_MONTH, DEFAULT_START_M
 from tripwright.operators.dedup import keep_first
 from tripwright.operators.incremental import merge_into_table
 from tripwright.plans import bronze as bronze_plan
-from tripwright.plans import meters, models, profiles, reports, silver, sketches, staging
+from tripwright.plans import analysis, meters, models, profiles, reports, silver, sketches, staging, zone_history
 from tripwright.plans.silver import day_clustered, first_load_order, read_pickup_dates
 from tripwright.plans.quality import BuiltTables, duplicate_key_values, fact_orphans, not_null_failures
 from tripwright.plans.quality import rejection_label_violations, test_suite
 from tripwright.plans.warehouse import LandedInputs, TripWarehouse, WarehouseStore
 from tripwright.sources.landing import month_range, read_table, scan_month_range as scan_months
-from tripwright.sources.tables import new_workspace, overwrite_partitions
+from tripwright.sources.tables import new_workspace, overwrite_partitions, replace_table
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, materialize: bool = False) -> TripWarehouse:
@@ -434,6 +434,13 @@ def silver_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> Data
     return _replay_by_delivery(spark, tables_dir, "silver-incremental", ["silver"]).silver_trips()
 
 
+def silver_trips_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay deliveries in order, then rewrite the Silver table they left in many small files; returns the table."""
+    store = _replay_by_delivery(spark, tables_dir, "silver-compaction", ["silver"])
+    store.compact_silver()
+    return store.silver_trips()
+
+
 def rejected_trips_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay deliveries in order, merging rejected rows incrementally after each; returns the final table."""
     return _replay_by_delivery(spark, tables_dir, "rejected-incremental", ["rejected"]).rejected_trips()
@@ -509,7 +516,7 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, mode: str = "ignore", spl
     target_rows.write.mode("overwrite").partitionBy("source_month").parquet(store.path("silver/trips"))
     later = staging.staged_trips(bronze.where(F.col("loaded_at") >= split)).where(F.col("dq_issue").isNull())
     batch = keep_first(later, ["trip_id"], first_load_order()).select(*STAGED_COLUMNS)
-    merge_into_table(store.silver_trips(), batch, store.path("silver/trips"), "trip_id", mode, layout=day_clustered)
+    merge_into_table(store.silver_trips(), batch, store.path("silver/trips"), "trip_id", mode, layout=day_clustered, key_decides_partition=True)
     return store.silver_trips()
 
 
@@ -629,6 +636,36 @@ def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.peak_trips_under_way(_warehouse(spark, tables_dir).silver)
 
 
+def trips_with_zones_at_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Silver trip with the zone names in force when it began, so that renamed zones leave past reports alone."""
+    w = _warehouse(spark, tables_dir)
+    path = f"{_store(spark, 'zone-history').root}/silver/zone_history"
+    replace_table(zone_history.zone_history(w.inputs.zone_csv_lines), path)
+    return zone_history.with_zones_at_pickup(w.silver, spark.read.parquet(path))
+
+
+def revenue_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by month, borough and pickup zone with all subtotals and the grand total, in one table."""
+    w = _warehouse(spark, tables_dir)
+    return analysis.revenue_subtotals(w.fact, w.dim_zone)
+
+
+def month_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether distances, durations, fares, tips or totals are distributed differently than in the month before."""
+    return analysis.month_drift(_warehouse(spark, tables_dir).fact)
+
+
+def zone_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each zone is in the network of trips, to place stands and chargers."""
+    w = _warehouse(spark, tables_dir)
+    return analysis.zone_importance(w.silver, w.dim_zone)
+
+
+def zone_demand_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a pickup zone's daily demand moved to a new level."""
+    return analysis.zone_demand_breaks(_warehouse(spark, tables_dir).silver)
+
+
 # ---- sketches and models ------------------------------------------------------------------------
 
 

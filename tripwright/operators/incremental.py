@@ -1,7 +1,8 @@
 """Incremental loading: new-row detection, high-water marks and keyed merges on Parquet.
 
-A merge touches only the months that the batch touches. The month is a function of the key for
-every table here (a trip lies in its file's month), so partition-wise rewriting is exact.
+A merge writes only the months that it changes. Where the key decides the month, as it does for trips (a
+valid trip's pickup lies in its month, a rejected row's file too), it also reads no other month, so a load takes
+as long as its own months need, however long the history.
 """
 
 from __future__ import annotations
@@ -80,6 +81,7 @@ def merge_into_table(
     partition_column: str = PARTITION_COLUMN,
     target_exists: bool = True,
     layout: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    key_decides_partition: bool = False,
 ) -> list[str]:
     """Merge ``batch`` into the partitioned table at ``path``; returns the months written.
 
@@ -87,7 +89,8 @@ def merge_into_table(
     write then read it, not its lineage). It must have unique, non-null keys. Under ``ignore``
     only new keys are appended; under ``update`` the touched months are rebuilt from stored rows
     minus matched keys plus the batch, and written with dynamic partition overwrite. ``layout``
-    arranges the merged rows just before they are written, since the joins by key scatter them.
+    arranges the merged rows just before they are written, since the joins by key scatter them. With
+    ``key_decides_partition`` a key is looked for in the batch's months only; else in the whole table.
     """
     if when_matched not in ("update", "ignore"):
         raise ValueError(f"when_matched must be 'update' or 'ignore', not {when_matched!r}")
@@ -99,13 +102,16 @@ def merge_into_table(
     if not target_exists:
         append_partitioned(layout(frozen), path, partition_column)
         return months
+    if key_decides_partition:
+        target = target.where(F.col(partition_column).isin(months))
     if when_matched == "ignore":
         new = frozen.join(target.select(key), on=key, how="left_anti")
         append_partitioned(layout(new), path, partition_column)
     else:
-        # A key may be stored under another month than the batch gives it.
-        held = target.select(key, partition_column).join(frozen.select(key), on=key, how="left_semi")
-        months = sorted({*months, *(r[0] for r in held.select(partition_column).distinct().collect())})
+        if not key_decides_partition:
+            # A key may be stored under another month than the batch gives it.
+            held = target.select(key, partition_column).join(frozen.select(key), on=key, how="left_semi")
+            months = sorted({*months, *(r[0] for r in held.select(partition_column).distinct().collect())})
         scope = target.where(F.col(partition_column).isin(months))
         overwrite_partitions(layout(merge_rows(scope, frozen, key, "update")), path, partition_column)
     return months

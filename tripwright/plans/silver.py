@@ -71,9 +71,13 @@ ZONE_FIELDS = ["location_id", "borough", "zone", "service_zone"]
 
 def bronze_zones(lines: DataFrame) -> DataFrame:
     """The current copy of the zone CSV as four text fields, header skipped, nothing trimmed."""
-    current = current_zone_lines(lines).where(F.col("line_number") > 1)
+    return zone_fields(current_zone_lines(lines).where(F.col("line_number") > 1))
+
+
+def zone_fields(lines: DataFrame) -> DataFrame:
+    """Lines of the zone CSV as four text fields, with the file and time they come from."""
     fields = csv_fields(F.col("line"), len(ZONE_FIELDS))
-    return current.select(
+    return lines.select(
         *[f.alias(n) for f, n in zip(fields, ZONE_FIELDS)],
         "source_file",
         F.col("fetched_at").alias("loaded_at"),

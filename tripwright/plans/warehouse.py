@@ -33,6 +33,7 @@ from tripwright.config import (
 )
 from tripwright.plans import bronze as bronze_plan
 from tripwright.plans import gold, silver
+from tripwright.plans.compaction import compact, finish_compaction
 from tripwright.plans.staging import staged_trips
 from tripwright.operators.incremental import incremental_filter, mark_value, merge_into_table
 from tripwright.plans.quality import BuiltTables, test_suite
@@ -324,7 +325,14 @@ class WarehouseStore:
         exists = self.exists(name)
         batch = incremental_filter(upstream, mark_value(target)) if exists else upstream
         months = merge_into_table(
-            target, derive(batch), self.path(name), key, when_matched, target_exists=exists, layout=layout
+            target,
+            derive(batch),
+            self.path(name),
+            key,
+            when_matched,
+            target_exists=exists,
+            layout=layout,
+            key_decides_partition=True,
         )
         if months:
             self._written.add(name)
@@ -332,6 +340,7 @@ class WarehouseStore:
 
     def incremental_silver(self) -> list[str]:
         """Merge valid Bronze rows loaded at or after Silver's mark; stored trips are kept."""
+        finish_compaction(self.spark, self.path("silver/trips"))
         return self._incremental(
             "silver/trips",
             self.silver_trips(),
@@ -342,6 +351,10 @@ class WarehouseStore:
             silver.day_clustered,
         )
 
+    def compact_silver(self, tile_bytes: int = 128 << 20) -> None:
+        """Rewrite the stored trips into few files per month, each a tile of pickup times and zones."""
+        compact(self.spark, self.path("silver/trips"), STAGED_DDL, tile_bytes)
+
     def incremental_rejected(self) -> list[str]:
         """Merge invalid Bronze rows loaded at or after the mark, overwriting matched positions."""
         return self._incremental(

@@ -112,3 +112,20 @@ def clustered(df: DataFrame, by: list[str], within: list[str]) -> DataFrame:
     landing in one; ``within`` orders rows inside each file so Parquet statistics stay tight.
     """
     return df.repartitionByRange(*by).sortWithinPartitions(*within)
+
+
+def folder_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the folders directly in ``path`` that start with ``prefix``; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return sorted(f.getPath().getName() for f in found if f.isDirectory() and f.getPath().getName().startswith(prefix))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; fails rather than replace one that exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target).getParent())
+    if fs.exists(path(target)) or not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
