@@ -283,3 +283,30 @@ def test_letters_count_in_texts_of_any_length():
 def test_digest_of_no_spans_is_that_of_empty_text(spark):
     row = personal_spans(table(spark, ["nothing here"])).select(F.sha2(span_list(F.col("spans")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_junk_in_small_sources_is_judged_by_its_language(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, rng.randint(60, 400)) for _ in range(300)]
+    junk = [" ".join(w + "###" for w in prose(rng, 100).split()) for _ in range(6)]  # deliberately corrupted
+    rows = [(i, t, "en", "large") for i, t in enumerate(texts)]
+    rows += [(300, junk[0], "en", "single"), *[(301 + i, t, "de", "small") for i, t in enumerate(junk[1:])]]
+    kept = {r.doc_id for r in kept_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not kept & set(range(300, 306)) and len(kept) >= 297
+
+
+def test_tables_written_with_bars_are_not_noise(spark):
+    rng = random.Random(13)
+    names = ["".join(rng.choices("aeinorst", k=rng.randint(2, 6))).capitalize() + "." * (i % 6 == 0) for i in range(2000)]
+    cells = [n if i % 6 == 0 else n.lower() for i, n in enumerate(dict.fromkeys(names))]
+    texts = [prose(rng, rng.randint(60, 400)) for _ in range(300)] + [" | ".join(cells[k : k + 80]) for k in range(0, 400, 80)]
+    rows = [(i, t, "en", "s") for i, t in enumerate(texts)]
+    kept = {r.doc_id for r in kept_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(kept) >= 302 and kept >= set(range(300, 305))
+
+
+def test_masking_keeps_pace_with_many_addresses(spark):
+    count = 60_000
+    text = "".join(f"é{i} user{i}@example.org \U0001f600, " for i in range(count))  # made-up addresses
+    docs = spark.createDataFrame([(1, text, len(text))], "doc_id long, text string, n_chars long")
+    assert redacted_documents(docs).first().text == "".join(f"é{i} <EMAIL> \U0001f600, " for i in range(count))

@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.frames import frozen, let, packed, stored
+from tripwright.llm.frames import excerpts, frozen, let, packed, running, stored, text_blocks
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Wider patterns, for phone numbers without a country code and keys without a keyword, and the kind each reports.
@@ -109,13 +109,8 @@ def proposals(text: Column, kind: str) -> Column:
 
     def placed(found: Column, gaps: Column) -> Column:
         lengths = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
-        ends = F.aggregate(
-            lengths,
-            F.array().cast("array<int>"),
-            lambda ends, n: F.concat(ends, F.array(F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)) + n)),
-        )
         return let(
-            ends, lambda e: F.transform(found, lambda value, i: describe(value, F.get(gaps, i), F.get(gaps, i + 1), F.get(e, i)))
+            running(lengths, F.lit(0), lambda total, n: total + n), lambda e: F.transform(found, lambda value, i: describe(value, F.get(gaps, i), F.get(gaps, i + 1), F.get(e, i)))
         )
 
     pattern = PATTERNS[kind]
@@ -132,26 +127,35 @@ def reliabilities(votes: DataFrame, rounds: int = 15) -> DataFrame:
 
     Labelers are taken to err independently. Each round re-estimates, from the current probabilities,
     how often each labeler says yes on personal data and on other spans, and how common personal data
-    is among the spans of each kind.
+    is among the spans of each kind. The table has a row for each kind and combination of votes, some
+    hundreds at most, and is worked on by the driver.
     """
-    yes = [F.get("votes", F.lit(i)) for i in range(len(LABELERS))]
-    said = F.aggregate("votes", F.lit(0.0), lambda total, v: total + F.coalesce(v.cast("double"), F.lit(0.5)))
-    likely = F.greatest(F.lit(0.02), F.least(F.lit(0.98), said / len(LABELERS)))
+    rows = [(r["kind"], r["votes"], r["n"]) for r in votes.collect()]
+    places = range(len(LABELERS))
+    said = [sum(0.5 if v is None else v for v in cast) / len(LABELERS) for _, cast, _ in rows]
+    likely = [max(0.02, min(0.98, share)) for share in said]
+
+    def rate(part: float, whole: float) -> float:
+        return (part + 1) / (whole + 2)
+
     for _ in range(rounds):
-        p, q = F.col("n") * likely, F.col("n") * (1 - likely)
-        sums = [F.sum(F.when(F.lit(c) & ok, w)) for w in (p, q) for y in yes for c, ok in ((True, y == 1), (True, y.isNotNull()))]
-        prior = [F.sum(F.when(F.col("kind") == k, w)) for k in KINDS for w in (p, F.col("n"))]
-        row = [v or 0.0 for v in votes.agg(*[c.alias(f"s{i}") for i, c in enumerate([*sums, *prior])]).first()]
-        rate = [(row[i] + 1) / (row[i + 1] + 2) for i in range(0, len(row), 2)]
-        m = len(LABELERS)
-        score = F.lit(0.0)
-        for i, y in enumerate(yes):
-            on, off = rate[i], rate[m + i]
-            score += F.when(y == 1, math.log(on / off)).when(y == 0, math.log((1 - on) / (1 - off))).otherwise(0.0)
-        for k, share in zip(KINDS, rate[2 * m :]):
-            score += F.when(F.col("kind") == k, math.log(share / (1 - share))).otherwise(0.0)
-        likely = 1 / (1 + F.exp(-score))
-    return votes.withColumn("likely", likely)
+        yes = []
+        for weights in ([n * p for (_, _, n), p in zip(rows, likely)], [n * (1 - p) for (_, _, n), p in zip(rows, likely)]):
+            cast = [[(r[1][i], w) for r, w in zip(rows, weights) if r[1][i] is not None] for i in places]
+            yes.append([rate(sum(w for v, w in c if v == 1), sum(w for _, w in c)) for c in cast])
+        common = {
+            k: rate(sum(n * p for (kind, _, n), p in zip(rows, likely) if kind == k), sum(n for kind, _, n in rows if kind == k)) for k in KINDS
+        }
+
+        def score(kind: str, cast: list[int | None]) -> float:
+            total = math.log(common[kind] / (1 - common[kind]))
+            for on, off, v in zip(*yes, cast):
+                total += 0.0 if v is None else math.log(on / off) if v == 1 else math.log((1 - on) / (1 - off))
+            return total
+
+        likely = [1 / (1 + math.exp(-score(kind, cast))) for kind, cast, _ in rows]
+    known = [(*row, p) for row, p in zip(rows, likely)]
+    return votes.sparkSession.createDataFrame(known, "kind string, votes array<int>, n double, likely double")
 
 
 def indicators(kind: Column, votes: Column) -> list[Column]:
@@ -165,7 +169,7 @@ def train_classifier(spans: DataFrame) -> list[float]:
     counts = frozen(spans.groupBy("kind", "votes").agg(F.count("*").cast("double").alias("n")))
     if counts.isEmpty():
         return [0.0] * (len(KINDS) + 2 * len(LABELERS)) + [-1.0]
-    known = frozen(reliabilities(counts))
+    known = reliabilities(counts)
     names = [f"f{i}" for i in range(len(KINDS) + 2 * len(LABELERS))]
     both = known.select(
         *[c.alias(n) for c, n in zip(indicators(F.col("kind"), F.col("votes")), names)],
@@ -224,13 +228,19 @@ def span_list(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans give one mark."""
 
-    def mark(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.concat(state["out"], before, F.when(span["start"] >= state["at"], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("out"))
+    def masked(found: Column, covered: Column, blocks: Column) -> Column:
+        excerpt = excerpts(blocks)
+
+        def piece(span: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(covered, i - 1), F.lit(0))
+            mark = F.when(span["start"] >= done, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
+            return F.concat(excerpt(done, F.greatest(span["start"], done)), mark)
+
+        rest = excerpt(F.get(covered, F.size(covered) - 1), F.length(text))
+        return F.concat(F.array_join(F.transform(found, piece), ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, mark, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    ends = running(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, b: F.greatest(a, b))
+    done = let(spans, lambda found: let(ends, lambda covered: let(text_blocks(text), lambda blocks: masked(found, covered, blocks))))
     return F.when(F.size(spans) == 0, text).otherwise(done)
 
 

@@ -30,7 +30,7 @@ MAX_REPEATED_PERCENT = 50
 #: Transformed statistics, and the least standard deviation taken for each. Most documents have no
 #: symbols or repeats at all, which leaves no spread to measure; these floors say what is negligible.
 #: They are small enough for each statistic to reject a document by itself, within the base rule.
-FEATURES = {"word_length": 0.06, "symbols": 0.04, "repeats": 0.12, "capitals": 0.06, "punctuation": 0.06}
+FEATURES = {"word_length": 0.12, "symbols": 0.04, "repeats": 0.12, "capitals": 0.06, "punctuation": 0.06}
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -83,6 +83,7 @@ def text_statistics(text: Column) -> Column:
                 count(repeated_window_words(words), "n_repeat_words"),
                 count(F.length(t) - F.length(F.regexp_replace(t, r"\p{Lu}+", "")), "n_capitals"),
                 count(F.length(t) - F.length(F.regexp_replace(t, r"\p{P}+", "")), "n_punctuation"),
+                count(F.size(words) - F.size(F.array_remove(words, "|")), "n_bars"),
             ),
         )
 
@@ -90,11 +91,15 @@ def text_statistics(text: Column) -> Column:
 
 
 def features(s: Column) -> list[Column]:
-    """The statistics on scales where ordinary documents are close to normally distributed."""
-    chars, words = F.greatest(s["word_chars"], F.lit(1)), F.greatest(s["n_words"], F.lit(1))
+    """The statistics on scales where ordinary documents are close to normally distributed.
+
+    Bars that stand alone part the cells of a table. They are neither words nor noise.
+    """
+    chars = F.greatest(s["word_chars"] - s["n_bars"], F.lit(1))
+    words = F.greatest(s["n_words"] - s["n_bars"], F.lit(1))
     return [
         F.log(chars / words),
-        F.sqrt(s["n_symbols"] / chars),
+        F.sqrt((s["n_symbols"] - s["n_bars"]) / chars),
         F.sqrt(s["n_repeat_words"] / words),
         F.sqrt(s["n_capitals"] / chars),
         F.sqrt(s["n_punctuation"] / chars),
@@ -207,7 +212,7 @@ def judged_documents(
     Returns ``document`` (a struct of the columns in ``carry``, default all), ``statistics``,
     ``base_failed`` (under 50 words, or over half of the words in repeated three-word windows),
     ``distance`` (squared Mahalanobis distance) and ``kept``. A pool with fewer than ``min_pool``
-    different documents joins the rest of its language, and where that is small too, the rest of the
+    different documents is judged by its whole language, and where that is small too, by the whole
     corpus. ``share`` is the part of a pool taken as sound, so up to the rest of it may be bad; ``tail``
     is the part of a normal population that may be rejected.
 
@@ -232,7 +237,10 @@ def judged_documents(
     levels = measured.select("keys").distinct().select("keys", F.posexplode("keys").alias("level", "pool"))
     chosen = levels.join(large, "pool").groupBy("keys").agg(F.min_by("pool", "level").alias("pool"))
     chosen = bounded_broadcast(frozen(chosen), 100_000)
-    estimates = pool_estimates(frozen(sound.join(chosen, "keys").select("pool", "x").distinct()), share, steps)
+    # A small pool is judged by its whole language or the whole corpus, so those are estimated from all their rows.
+    used = bounded_broadcast(frozen(chosen.select("pool").distinct()), 100_000)
+    members = sound.select(F.explode(F.array_distinct("keys")).alias("pool"), "x").join(used, "pool").distinct()
+    estimates = pool_estimates(frozen(members), share, steps)
     placed = measured.join(chosen, "keys", "left").select("document", "statistics", "x", F.coalesce("pool", F.lit("{}")).alias("pool"))
     cutoff = chi_square_quantile(1 - tail, len(FEATURES))
     return with_distance(placed, estimates).select(
