@@ -398,6 +398,19 @@ def warehouse_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _target_sizes(store)
 
 
+def late_trip_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips rejected only because a later month's file brought them, now booked in the month of their pickup."""
+    inputs = LandedInputs.read(spark, tables_dir)
+    store = _store(spark, "late-trips")
+    store.load_bronze(inputs.trip_files)
+    store.load_code_lists(inputs.trip_codes)
+    store.full_refresh()
+    return store.recover_late_trips().select(
+        "trip_id", "source_month", "file_month", "source_file", "file_row_number", "loaded_at", "pickup_datetime", "dropoff_datetime",
+        "pickup_location_id", "dropoff_location_id", "fare_amount", "total_amount",
+    )
+
+
 def _target_sizes(store: WarehouseStore) -> DataFrame:
     parts = []
     for name, df in [

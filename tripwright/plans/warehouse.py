@@ -32,13 +32,13 @@ from tripwright.config import (
     STAGED_COLUMNS,
 )
 from tripwright.plans import bronze as bronze_plan
-from tripwright.plans import gold, silver
+from tripwright.plans import gold, late_trips, silver
 from tripwright.plans.compaction import compact, finish_compaction
 from tripwright.plans.staging import staged_trips
 from tripwright.operators.incremental import incremental_filter, mark_value, merge_into_table
 from tripwright.plans.quality import BuiltTables, test_suite
 from tripwright.sources.landing import TRIP_CODES, TRIP_FILES, ZONE_CSV_LINES, read_table
-from tripwright.sources.tables import computed_once, read_or_empty, replace_table, table_exists
+from tripwright.sources.tables import computed_once, read_or_empty, remove_rows, replace_table, table_exists
 
 
 @dataclass
@@ -323,7 +323,9 @@ class WarehouseStore:
         """Shared incremental step: read the target's mark, take upstream rows loaded at or after
         it (all rows on a first run), derive the batch and merge it by ``key``."""
         exists = self.exists(name)
-        batch = incremental_filter(upstream, mark_value(target)) if exists else upstream
+        # Recovered trips may come from loads that the target has not taken in yet.
+        loaded = target.where(late_trips.file_month() == F.col("source_month"))
+        batch = incremental_filter(upstream, mark_value(loaded)) if exists else upstream
         months = merge_into_table(
             target,
             derive(batch),
@@ -356,12 +358,15 @@ class WarehouseStore:
         compact(self.spark, self.path("silver/trips"), STAGED_DDL, tile_bytes)
 
     def incremental_rejected(self) -> list[str]:
-        """Merge invalid Bronze rows loaded at or after the mark, overwriting matched positions."""
+        """Merge invalid Bronze rows loaded at or after the mark, overwriting matched positions.
+
+        Rows that :meth:`recover_late_trips` brought back stay out.
+        """
         return self._incremental(
             "silver/rejected",
             self.rejected_trips(),
             self.bronze(),
-            lambda b: silver.rejected_trips(staged_trips(b)),
+            lambda b: self._not_recovered(silver.rejected_trips(staged_trips(b))),
             "source_record_id",
             "update",
             silver.audit_clustered,
@@ -380,6 +385,38 @@ class WarehouseStore:
             silver.day_clustered,
         )
 
+    # ---- late trips ---------------------------------------------------------------------------
+    def _recovered_from(self, late: DataFrame) -> DataFrame:
+        """Silver trips that came from the given late rows; reads only the months in which these belong."""
+        trips = late_trips.recovered_trips(self.silver_trips().where(F.col("source_month").isin(late_trips.pickup_months(late))))
+        return trips.join(late.select("source_record_id"), "source_record_id", "left_semi")
+
+    def _not_recovered(self, rejected: DataFrame) -> DataFrame:
+        if not self.exists("silver/trips"):
+            return rejected
+        rejected = computed_once(rejected)
+        recovered = self._recovered_from(late_trips.late_rows(rejected))
+        return rejected.join(recovered.select("source_record_id"), "source_record_id", "left_anti")
+
+    def recover_late_trips(self) -> DataFrame:
+        """Book trips that were rejected only for coming in a later month's file; returns all trips recovered so far.
+
+        They join Silver and the fact in the month of their pickup, unless Silver holds the same trip, and leave the
+        rejected trips. A repeated run changes nothing, and one that stopped halfway is completed by the next. A
+        full refresh starts from Bronze again, so run this after it.
+        """
+        finish_compaction(self.spark, self.path("silver/trips"))
+        late = computed_once(late_trips.late_rows(self.rejected_trips()))
+        merge = dict(layout=silver.day_clustered, key_decides_partition=True)
+        merge_into_table(self.silver_trips(), late_trips.rebooked(late), self.path("silver/trips"), "trip_id", "ignore", **merge)
+        recovered = computed_once(self._recovered_from(late))
+        if self.exists("gold/fact_trips"):
+            fact = gold.fact_trips(recovered, self.codes())
+            merge_into_table(self.fact_trips(), fact, self.path("gold/fact_trips"), "trip_id", "update", **merge)
+        gone = recovered.select("source_record_id", F.col("file_month").alias("source_month"))
+        remove_rows(self.rejected_trips(), gone, self.path("silver/rejected"), "source_record_id", silver.audit_clustered)
+        return late_trips.recovered_trips(self.silver_trips())
+
     # ---- tests --------------------------------------------------------------------------------
     def built_tables(self):
         return BuiltTables(

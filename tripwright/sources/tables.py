@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
@@ -95,8 +97,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str = PARTI
     when ``df`` was computed from the partitions it replaces, and a retried task re-reads the
     checkpoint rather than half-replaced folders.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
+    _replace_partitions(computed_once(df), path, partition_column)
+
+
+def _replace_partitions(frozen: DataFrame, path: str, partition_column: str) -> None:
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -105,6 +109,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_column: str = PARTI
     )
 
 
+def remove_rows(
+    table: DataFrame, gone: DataFrame, path: str, key: str, layout: Callable[[DataFrame], DataFrame], partition_column: str = PARTITION_COLUMN
+) -> None:
+    """Take the rows whose ``key`` is in ``gone`` out of the table at ``path``, rewriting only their partitions.
+
+    ``gone`` names each row's partition. Running this again with the same rows changes nothing.
+    """
+    parts = [r[0] for r in gone.select(partition_column).distinct().collect()]
+    if not parts:
+        return
+    left = computed_once(layout(table.where(F.col(partition_column).isin(parts)).join(gone.select(key), key, "left_anti")))
+    _replace_partitions(left, path, partition_column)
+    # A dynamic overwrite leaves alone the partitions for which it gets no rows.
+    held = {r[0] for r in left.select(partition_column).distinct().collect()}
+    for part in sorted(set(parts) - held):
+        left.where("false").drop(partition_column).write.mode("overwrite").parquet(f"{path}/{partition_column}={part}")
+
+
 def clustered(df: DataFrame, by: list[str], within: list[str]) -> DataFrame:
     """Range-partition rows so each output file holds a contiguous slice of ``by``.
 
