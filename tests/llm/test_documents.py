@@ -17,7 +17,7 @@ from tripwright.llm.mixing import mixed, source_rates
 from tripwright.llm.ordinal_quality import fit_ratings, hashed_features
 from tripwright.llm.personal_data import personal_spans, redacted_documents, span_list
 from tripwright.llm.quality import judged_documents, kept_documents
-from tripwright.llm.sharding import sharded
+from tripwright.llm.sharding import ranks, sharded
 from tripwright.llm.simhash import near_duplicates, one_per_group, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, `component` string, `size` string"
@@ -256,6 +256,15 @@ def test_histogram_answers_every_limit(spark):
     assert length_histogram(histogram.select("n_tokens").limit(0)).count() == 0
 
 
+def test_sources_alike_in_their_first_letters_are_told_apart(spark):
+    names = [f"common_crawl_{i % 4}" for i in range(80)]
+    docs = table(spark, ["same length"] * 80).drop("source").join(spark.createDataFrame(list(enumerate(names)), "doc_id long, source string"), "doc_id")
+    placed = sharded(docs, shards=4, dimensions=["source"]).select("document.source", "shard").distinct().collect()
+    assert len(placed) == 4 and len({r.shard for r in placed}) == 4
+    values = spark.createDataFrame([(v,) for v in [*names, None, "", "\u00e9", "a"]], "value string").repartition(5)
+    assert sorted((r["rank"], r["value"]) for r in ranks(values).collect()) == list(enumerate(sorted({*names, "", "\u00e9", "a"})))
+
+
 def test_grades_hold_on_unseen_texts(spark):
     rng = random.Random(9)
 
@@ -310,3 +319,17 @@ def test_masking_keeps_pace_with_many_addresses(spark):
     text = "".join(f"é{i} user{i}@example.org \U0001f600, " for i in range(count))  # made-up addresses
     docs = spark.createDataFrame([(1, text, len(text))], "doc_id long, text string, n_chars long")
     assert redacted_documents(docs).first().text == "".join(f"é{i} <EMAIL> \U0001f600, " for i in range(count))
+
+
+def test_most_toxic_texts_are_told_from_good_ones(spark, data_root):
+    """A quarter of the rated documents is held out; only texts with one of the insults can be recognised."""
+    insults = r"\b(trash|pathetic|idiot|worthless|disgusting|stupid|clown|scum|loser|moron)\b"
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+    ratings = labels.select("doc_id", grade.alias("grade"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    model = fit_ratings(docs, ratings.where(~held_out))
+    rated = docs.join(ratings.where(held_out), "doc_id").select("grade", F.lower("text").rlike(insults).alias("insults"), model.rate(F.col("text"), 2).alias("r"))
+    rows = rated.select("grade", "insults", (F.col("r.tail") >= 0.5).alias("kept")).collect()
+    toxic, good = ([r.kept for r in rows if r.grade == g and r.insults == (g == 1)] for g in (1, 2))
+    assert sum(toxic) <= 0.25 * len(toxic) and sum(good) >= 0.85 * len(good)

@@ -75,15 +75,20 @@ class OrdinalModel:
         return rated(text)
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray, steps: int = 200, penalty: float = 2e-3, rate: float = 0.05) -> OrdinalModel:
+def fit(features: list[np.ndarray], grades: np.ndarray, steps: int = 500, penalty: float = 2e-2, rate: float = 0.05, least: int = 10) -> OrdinalModel:
     """Maximum penalised likelihood of P(grade <= k) = logistic(threshold k - score), by Adam.
 
     Grades weigh alike however many texts have them. Thresholds stay in order because only the
     logarithms of their distances are fitted.
+
+    Features of fewer than ``least`` texts get no weight. Otherwise a text's rare words explain its grade, and the
+    words that tell toxic texts apart, a few among hundreds, learn little.
     """
     top = int(grades.max(initial=1))
     index = np.concatenate([*features, np.empty(0, dtype=np.int32)]).astype(np.int64)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    common = np.bincount(index, minlength=DIMENSIONS)[index] >= least
+    index, row = index[common], row[common]
     share = 1 / np.maximum(np.bincount(grades, minlength=top + 1), 1)[grades]
     share /= max(share.sum(), 1e-12)
     theta = np.concatenate([np.zeros(DIMENSIONS), [-1.0], np.zeros(top - 1)])
@@ -113,8 +118,8 @@ def fit_ratings(docs: DataFrame, ratings: DataFrame, *, key: str = "doc_id", tex
     """A model from ``ratings`` (key, grade), with grades counted from 0.
 
     At most ``sample`` rated documents are used, chosen by the hash of their id; this bounds what the
-    driver holds. Null grades and documents without a rating are left out. Without any rated document
-    the model knows nothing and gives every text the same score.
+    driver holds. Of texts that share an id, one is used. Null grades and documents without a rating are left
+    out. Without any rated document the model knows nothing and gives every text the same score.
     """
     rated = ratings.select(ratings[f"`{key}`"].alias("id"), F.col("grade").cast("int").alias("grade")).where("grade is not null and id is not null")
     chosen = rated.orderBy(F.xxhash64("id"), "id", "grade").limit(sample)
@@ -124,5 +129,6 @@ def fit_ratings(docs: DataFrame, ratings: DataFrame, *, key: str = "doc_id", tex
         return pd.Series([hashed_features(t) for t in texts], dtype=object)
 
     texts = docs.select(docs[f"`{key}`"].alias("id"), docs[f"`{text}`"].alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("grade", features("text").alias("features")).limit(2 * sample).toPandas()
+    measured = texts.join(F.broadcast(chosen.select("id").distinct()), "id").select("id", features("text").alias("features"))
+    rows = measured.groupBy("id").agg(F.min("features").alias("features")).join(F.broadcast(chosen), "id").toPandas()
     return fit([np.asarray(f, dtype=np.int32) for f in rows["features"]], rows["grade"].to_numpy(dtype=np.int64))
