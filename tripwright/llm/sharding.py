@@ -24,14 +24,39 @@ from tripwright.operators.lookup import bounded_broadcast
 BINS = 4096
 
 
-def coordinate(docs: DataFrame, name: str) -> Column:
-    """A metadata column as a number that keeps its order: text by its first six bytes, null lowest."""
-    column = docs[f"`{name}`"]
-    if isinstance(docs.schema[name].dataType, NumericType):
-        value = column.cast("double")
-        return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(F.signum(value) * F.log1p(F.abs(value)))
-    start = F.substring(F.encode(column.cast("string"), "UTF-8"), 1, 6)
-    return F.coalesce(F.conv(F.rpad(F.hex(start), 12, "0"), 16, 10).cast("double"), F.lit(-1.0))
+def ranks(values: DataFrame) -> DataFrame:
+    """The distinct texts in the column ``value``, each with its ``rank`` from 0 in their order; null has none.
+
+    Sorted in parts, each of which starts where the one before it ends.
+    """
+    apart = values.where("value is not null").distinct().repartitionByRange("value").sortWithinPartitions("value")
+    # The lower 33 bits of these numbers count the rows of a part.
+    placed = frozen(apart.select("value", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at")))
+    # One row per part.
+    counts = placed.groupBy("part").count()
+    starts = counts.select("part", (F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("part")) - F.col("count")).alias("start"))
+    return frozen(placed.join(bounded_broadcast(starts), "part").select("value", (F.col("start") + F.col("at")).alias("rank")))
+
+
+def with_coordinates(docs: DataFrame, dimensions: Sequence[str], keep: Sequence[Column]) -> DataFrame:
+    """The columns ``keep`` and ``x``, the metadata as numbers that keep its order: null lowest, text by its rank."""
+
+    def is_number(name: str) -> bool:
+        return isinstance(docs.schema[name].dataType, NumericType)
+
+    values = [docs[f"`{d}`"] if is_number(d) else docs[f"`{d}`"].cast("string") for d in dimensions]
+    rows = docs.select(F.struct(*keep).alias("kept"), *[v.alias(f"x{i}") for i, v in enumerate(values)])
+    x = []
+    for i, name in enumerate(dimensions):
+        value = F.col(f"x{i}")
+        if is_number(name):
+            value = value.cast("double")
+            x.append(F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(F.signum(value) * F.log1p(F.abs(value))))
+        else:
+            ranked = ranks(docs.select(values[i].alias("value"))).select(F.col("value").alias(f"v{i}"), F.col("rank").alias(f"r{i}"))
+            rows = rows.join(bounded_broadcast(ranked), value == F.col(f"v{i}"), "left")
+            x.append(F.coalesce(F.col(f"r{i}").cast("double"), F.lit(-1.0)))
+    return rows.select("kept.*", F.array(*x).alias("x"))
 
 
 def cut_points(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -81,11 +106,7 @@ def sharded(
     body = docs[f"`{text}`"]
     size = (F.coalesce(F.octet_length(body), F.lit(0)) + 1).cast("long")
     tie = F.shiftrightunsigned(F.xxhash64(docs[f"`{key}`"], F.crc32(F.coalesce(body, F.lit("")).cast("binary"))), 8)
-    rows = frozen(
-        docs.select(
-            packed(docs, carry).alias("document"), size.alias("size"), tie.alias("tie"), F.array(*[coordinate(docs, d) for d in dimensions]).alias("x")
-        )
-    )
+    rows = frozen(with_coordinates(docs, dimensions, [packed(docs, carry).alias("document"), size.alias("size"), tie.alias("tie")]))
     n = len(dimensions)
     whole = rows.agg(F.sum("size"), F.count("*"), *[f(F.get("x", F.lit(i))) for i in range(n) for f in (F.min, F.max)]).first()
     leaves = shards or max(1, math.ceil((whole[0] or 0) / target_bytes))
