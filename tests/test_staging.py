@@ -1,6 +1,7 @@
 """Typing, timestamps, identities and quality labels on small hand-built trip records."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import MISSING, bronze_rows, record
 from tripwright.functions.parsing import to_amount, trip_timestamp_micros
-from tripwright.plans.staging import staged_trips
+from tripwright.plans.staging import parsed_timestamps, staged_trips
 
 
 def stage(spark, records, month="2025-01"):
@@ -228,3 +229,10 @@ def test_only_plain_decimal_text_is_a_number(spark, text, amount):
 def test_eighteen_digit_nanoseconds_are_cut_exactly(spark):
     row = spark.createDataFrame([("123456789012345000",)], "t string")
     assert row.select(trip_timestamp_micros(F.lit("BIGINT"), F.col("t"))).first()[0] == 123456789012345
+
+
+@pytest.mark.parametrize("step", [staged_trips, parsed_timestamps])
+def test_every_generated_method_is_small_enough_to_be_compiled(spark, capsys, step):
+    step(bronze_rows(spark, [record()])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
