@@ -66,6 +66,13 @@ def test_deliveries_in_order_equal_one_shot_load(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_each_delivery_is_read_from_its_own_files(spark):
+    apart = bronze_plan.deliveries_apart(landed(spark))
+    assert apart.count() == 6
+    files = apart.groupBy("_metadata.file_path").agg(F.count_distinct("delivered_at", "month").alias("n"))
+    assert {r.n for r in files.collect()} == {1}
+
+
 def test_restart_after_partial_month(spark):
     full = new_workspace(spark, "test-full") + "/bronze"
     bronze_plan.load_bronze(spark, landed(spark), full)
