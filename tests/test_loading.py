@@ -9,7 +9,7 @@ from conftest import record
 from tripwright.operators.incremental import merge_into_table, merge_rows
 from tripwright.plans import bronze as bronze_plan
 from tripwright.sources.landing import month_range, scan_month_range
-from tripwright.sources.tables import new_workspace
+from tripwright.sources.tables import computed_once, new_workspace
 
 JAN = "2025-01/yellow_tripdata_2025-01-c000.parquet"
 FEB = "2025-02/yellow_tripdata_2025-02-c000.parquet"
@@ -73,6 +73,12 @@ def test_each_delivery_is_read_from_its_own_files(spark):
     assert {r.n for r in files.collect()} == {1}
 
 
+def test_computed_rows_are_kept_in_files_read_by_column(spark):
+    kept = computed_once(landed(spark))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, landed(spark).collect()))
+    assert kept.inputFiles() and all(f.endswith(".parquet") for f in kept.inputFiles())
+
+
 def test_restart_after_partial_month(spark):
     full = new_workspace(spark, "test-full") + "/bronze"
     bronze_plan.load_bronze(spark, landed(spark), full)
