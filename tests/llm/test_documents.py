@@ -57,8 +57,9 @@ def test_statistics_match_a_plain_count(spark, odd_texts):
         lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered))
         assert got[i][:5] == want
-        assert got[i][7] == (want[0] < 50 or 100 * want[4] > 50 * want[0])
-        assert not (got[i][7] and got[i][8])
+        base_failed, kept = got[i][-2:]
+        assert base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0])
+        assert not (base_failed and kept)
 
 
 def test_outliers_go_and_ordinary_documents_stay(spark):
