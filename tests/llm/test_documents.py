@@ -6,12 +6,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from tripwright.llm.byte_bpe import SPLIT, encoded_documents, parsed, rank_file
 from tripwright.llm.components import components
+from tripwright.llm.frames import values_of
 from tripwright.llm.length_histogram import length_histogram, length_quantile, truncated_totals
 from tripwright.llm.mixing import mixed, source_rates
 from tripwright.llm.ordinal_quality import fit_ratings, hashed_features
@@ -334,3 +336,19 @@ def test_most_toxic_texts_are_told_from_good_ones(spark, data_root):
     rows = rated.select("grade", "insults", (F.col("r.tail") >= 0.5).alias("kept")).collect()
     toxic, good = ([r.kept for r in rows if r.grade == g and r.insults == (g == 1)] for g in (1, 2))
     assert sum(toxic) <= 0.25 * len(toxic) and sum(good) >= 0.85 * len(good)
+
+
+def test_a_batch_of_texts_is_not_turned_into_objects_at_once():
+    column, taken = pa.array(["a", None, "bc", ""] * 200), []
+
+    class Watched:
+        def __len__(self):
+            return len(column)
+
+        def slice(self, at, size):
+            taken.append(size)
+            return column.slice(at, size)
+
+    values = values_of(Watched(), 256)
+    assert next(values) == "a" and taken == [256]
+    assert [*values] == column.to_pylist()[1:]

@@ -15,15 +15,17 @@ import os
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.llm.frames import values_of
+
 #: How the published rank files expect a text to be cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encodings of words kept by each Python worker.
-CACHED_WORDS = 150_000
+#: Encodings of words kept by each Python worker. All workers of an executor share its memory with Spark.
+CACHED_WORDS = 75_000
 #: Bytes of the longest piece whose prefixes are kept.
 LONGEST_CACHED = 64
 
@@ -224,10 +226,10 @@ class Tokenizer:
         """Ids of a text as binary, four little-endian bytes each; a null text has none."""
         ranks = self.ranks
 
-        @F.pandas_udf("binary")
-        def ids(texts: pd.Series) -> pd.Series:
+        @F.arrow_udf("binary")
+        def ids(texts: pa.Array) -> pa.Array:
             bpe = parsed(ranks.value)
-            return pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+            return pa.array((bpe.encode(t or "") for t in values_of(texts)), pa.binary())
 
         return ids(text)
 
@@ -235,10 +237,10 @@ class Tokenizer:
         """The bytes of the text that :meth:`encode` was given."""
         ranks = self.ranks
 
-        @F.pandas_udf("binary")
-        def data(packed: pd.Series) -> pd.Series:
+        @F.arrow_udf("binary")
+        def data(packed: pa.Array) -> pa.Array:
             bpe = parsed(ranks.value)
-            return pd.Series([bpe.decode(i or b"") for i in packed], dtype=object)
+            return pa.array((bpe.decode(i or b"") for i in values_of(packed)), pa.binary())
 
         return data(ids)
 
@@ -246,11 +248,11 @@ class Tokenizer:
         """(ids, decoded) of a text in one pass; a plan with both functions above would encode twice."""
         ranks = self.ranks
 
-        @F.pandas_udf("ids binary, decoded binary")
-        def both(texts: pd.Series) -> pd.DataFrame:
+        @F.arrow_udf("ids binary, decoded binary")
+        def both(texts: pa.Array) -> pa.Array:
             bpe = parsed(ranks.value)
-            ids = [bpe.encode(t or "") for t in texts]
-            return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]}, dtype=object)
+            ids = pa.array((bpe.encode(t or "") for t in values_of(texts)), pa.binary())
+            return pa.StructArray.from_arrays([ids, pa.array(map(bpe.decode, values_of(ids)), pa.binary())], ["ids", "decoded"])
 
         return both(text)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def values_of(column: pa.Array, size: int = 256) -> Iterator:
+    """The values of an Arrow column as Python objects, ``size`` at a time.
+
+    A batch of long texts takes tens of megabytes. Made into objects at once, it would take twice that in every worker.
+    """
+    for at in range(0, len(column), size):
+        yield from column.slice(at, size).to_pylist()
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder; for narrow tables that are read again."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -11,13 +11,13 @@ from __future__ import annotations
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.components import components
-from tripwright.llm.frames import frozen, packed
+from tripwright.llm.frames import frozen, packed, values_of
 
 SEED = 42
 BITS = 64
@@ -42,9 +42,9 @@ def simhash(text: str | None, width: int = 3) -> int:
 def fingerprint(text: Column, width: int = 3) -> Column:
     """SimHash of a text column (a long)."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, width) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array((simhash(t, width) for t in values_of(texts)), pa.int64())
 
     return of(text)
 
