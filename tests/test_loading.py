@@ -135,3 +135,16 @@ def test_merge_rejects_null_or_repeated_keys(spark, bad):
     batch = spark.createDataFrame(bad, KV)
     with pytest.raises(ValueError):
         merge_into_table(batch.limit(0), batch, path, "k", target_exists=False)
+
+
+def test_rows_of_the_last_load_that_are_stored_are_not_taken_again(spark):
+    from tripwright.operators.incremental import without_stored
+
+    first, last, later = (dt.datetime(2025, m, 1) for m in (3, 4, 5))
+    schema = "source_file string, file_row_number bigint, loaded_at timestamp_ntz, record string"
+    target = spark.createDataFrame([("a", 1, first, "x"), ("a", 2, last, "x")], schema)
+    batch = spark.createDataFrame([("a", 2, last, "x"), ("a", 3, last, "y"), (None, None, last, "n"), ("a", 2, later, "z")], schema)
+    left = without_stored(batch, target, last, ["source_file", "file_row_number"])
+    assert left.columns == batch.columns
+    assert sorted(r.record for r in left.collect()) == ["n", "y", "z"]
+
