@@ -200,6 +200,18 @@ def test_prefix_table_survives_appends_and_edits():
         assert edited == bpe.extend([], new)
 
 
+def test_a_resting_tokenizer_keeps_only_its_words():
+    with open(rank_file(), "rb") as file:
+        bpe = parsed(file.read())
+    ids = bpe.encode("some unheardofwordings and ungrammaticalities")
+    assert bpe.prefixes and bpe.followers
+    bpe.rest()
+    assert not bpe.prefixes and not bpe.followers
+    assert bpe.encode("some unheardofwordings and ungrammaticalities") == ids
+    bpe.words.clear()
+    assert bpe.encode("some unheardofwordings and ungrammaticalities") == ids
+
+
 def test_sources_reach_their_shares(spark):
     rng = random.Random(6)
     texts = [prose(rng, 30 if i % 4 else 120) for i in range(4000)]

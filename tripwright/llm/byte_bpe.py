@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +176,15 @@ class ByteBpe:
         first, *rest = text.split(" ")
         return self.encode_words(first) + b"".join(map(self.words.__getitem__, rest))
 
+    def rest(self) -> None:
+        """Give back memory at the end of a task; encoded words stay.
+
+        A Python worker outlives its task and shares the executor's memory with whatever Spark runs next.
+        """
+        self.prefixes.clear()
+        self.followers.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
         tokens = np.frombuffer(ids, dtype="<u4")
@@ -227,9 +237,12 @@ class Tokenizer:
         ranks = self.ranks
 
         @F.arrow_udf("binary")
-        def ids(texts: pa.Array) -> pa.Array:
+        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = parsed(ranks.value)
-            return pa.array((bpe.encode(t or "") for t in values_of(texts)), pa.binary())
+            for texts in batches:
+                yield pa.array((bpe.encode(t or "") for t in values_of(texts)), pa.binary())
+                texts = None
+            bpe.rest()
 
         return ids(text)
 
